@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import monthly
-from contrail.sources.tables import read_legs
+from contrail.operators import flyers, journeys, monthly, quality, routes
+from contrail.sources.tables import read_legs, read_passengers
 
 
 def flights_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +25,83 @@ def flights_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_flights_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct flights and rows per month of year."""
     return monthly.distinct_flights_by_month(read_legs(spark, data_dir))
+
+
+def passenger_leg_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and rows with a flight for every passenger ID of legs."""
+    return flyers.passenger_leg_counts(read_legs(spark, data_dir))
+
+
+def top_frequent_flyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 IDs by flights, cut before the name lookup."""
+    return flyers.top_frequent_flyers(read_legs(spark, data_dir), read_passengers(spark, data_dir))
+
+
+def top_named_flyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 listed passengers by flights, names looked up before the cut."""
+    return flyers.top_named_flyers(read_legs(spark, data_dir), read_passengers(spark, data_dir))
+
+
+def top_flyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 passengers per month of year."""
+    return flyers.top_flyers_by_month(read_legs(spark, data_dir))
+
+
+def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 routes with most leg rows."""
+    return routes.busiest_routes(read_legs(spark, data_dir))
+
+
+def inconsistent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights whose rows disagree on route or date."""
+    return quality.inconsistent_flights(read_legs(spark, data_dir))
+
+
+def unknown_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flying passenger IDs with no passenger record."""
+    return quality.unknown_passengers(read_legs(spark, data_dir), read_passengers(spark, data_dir))
+
+
+def duplicate_passenger_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger IDs listed more than once."""
+    return quality.duplicate_passenger_ids(read_passengers(spark, data_dir))
+
+
+def resent_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leg contents that landed more than once."""
+    return quality.resent_legs(read_legs(spark, data_dir))
+
+
+def leg_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, blank, padded and unreadable values per leg column."""
+    return quality.leg_quality_summary(read_legs(spark, data_dir))
+
+
+def passenger_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's stops, legs ordered by flight date."""
+    return journeys.passenger_journeys(read_legs(spark, data_dir), order=journeys.BY_DATE)
+
+
+def passenger_journeys_input_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's stops, legs in landed order."""
+    return journeys.passenger_journeys(read_legs(spark, data_dir), order=journeys.BY_SEQ)
+
+
+def longest_run_outside_uk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of stops outside the UK, legs ordered by flight date."""
+    return journeys.longest_run(read_legs(spark, data_dir), "uk", order=journeys.BY_DATE)
+
+
+def longest_run_input_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of stops outside the UK, legs in landed order."""
+    return journeys.longest_run(read_legs(spark, data_dir), "uk", order=journeys.BY_SEQ)
+
+
+def longest_run_outside_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of stops outside France ('fr'), legs ordered by flight date."""
+    return journeys.longest_run(read_legs(spark, data_dir), "fr", order=journeys.BY_DATE)
+
+
+def longest_run_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers per longest-run-outside-UK value, date order."""
+    return journeys.longest_run_distribution(read_legs(spark, data_dir), "uk", order=journeys.BY_DATE)
