@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import flyers, journeys, monthly, quality, routes
+from contrail.operators import cotravel, flyers, graph, journeys, monthly, quality, routes
 from contrail.sources.tables import read_legs, read_passengers
 
 
@@ -105,3 +105,45 @@ def longest_run_outside_country(spark: SparkSession, data_dir: str) -> DataFrame
 def longest_run_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers per longest-run-outside-UK value, date order."""
     return journeys.longest_run_distribution(read_legs(spark, data_dir), "uk", order=journeys.BY_DATE)
+
+
+def flight_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, passengers and passenger-row pairs per flight."""
+    return cotravel.flight_loads(read_legs(spark, data_dir))
+
+
+def co_travel_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair that shared a flight, with the shared count."""
+    return cotravel.co_travel_edges(read_legs(spark, data_dir))
+
+
+def shared_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs with at least three shared flights."""
+    return cotravel.shared_flights(read_legs(spark, data_dir), cotravel.MIN_SHARED)
+
+
+def shared_flights_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs with at least three shared flights, with both names."""
+    return cotravel.shared_flights_named(
+        read_legs(spark, data_dir), read_passengers(spark, data_dir), cotravel.MIN_SHARED
+    )
+
+
+def top_companion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's most frequent fellow passenger."""
+    return cotravel.top_companion(read_legs(spark, data_dir))
+
+
+def companion_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fellows with at least three shared flights, per passenger."""
+    return cotravel.companion_degree(read_legs(spark, data_dir), cotravel.MIN_SHARED)
+
+
+def co_travel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of the co-travel graph at three shared flights."""
+    return graph.co_travel_groups(read_legs(spark, data_dir), cotravel.MIN_SHARED)
+
+
+def companion_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted stationary score of the co-travel graph at three shared flights."""
+    return graph.companion_rank(read_legs(spark, data_dir), cotravel.MIN_SHARED)
