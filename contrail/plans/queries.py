@@ -7,9 +7,14 @@ operator with its standard parameters; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import cotravel, flyers, graph, journeys, monthly, quality, routes
-from contrail.sources.tables import read_legs, read_passengers
+from contrail.plans import reports
+from contrail.sinks.csv_report import report_lines, write_report
+from contrail.sources import landing
+from contrail.workspace import fresh_folder
+from contrail.sources.tables import read_landing_lines, read_legs, read_passengers
 
 
 def flights_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +152,35 @@ def co_travel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def companion_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted stationary score of the co-travel graph at three shared flights."""
     return graph.companion_rank(read_legs(spark, data_dir), cotravel.MIN_SHARED)
+
+
+def csv_leg_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leg records parsed from the landed legs_* CSV lines."""
+    return landing.landed_legs(read_landing_lines(spark, data_dir))
+
+
+def csv_passenger_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger records parsed from the landed passengers_* CSV lines."""
+    return landing.landed_passengers(read_landing_lines(spark, data_dir))
+
+
+def csv_report_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly report as one headered CSV file and return its lines."""
+    folder = fresh_folder(spark, "monthly-report")
+    report = monthly.flights_by_month(read_legs(spark, data_dir))
+    write_report(report, folder, [F.asc_nulls_first("Month")])
+    return report_lines(spark, folder)
+
+
+def report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four reports from the leg and passenger tables."""
+    return reports.run_reports(
+        read_legs(spark, data_dir), read_passengers(spark, data_dir), fresh_folder(spark, "reports")
+    )
+
+
+def landing_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four reports from the raw landed CSV lines."""
+    return reports.run_landing_reports(
+        read_landing_lines(spark, data_dir), fresh_folder(spark, "landing-reports")
+    )

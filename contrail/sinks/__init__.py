@@ -1,0 +1 @@
+"""Writers of report folders."""
