@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import cotravel, flyers, graph, journeys, monthly, quality, routes
+from contrail.operators import (
+    cleaning,
+    cotravel,
+    flyers,
+    graph,
+    journeys,
+    monthly,
+    prediction,
+    quality,
+    routes,
+    sketches,
+)
 from contrail.plans import reports
 from contrail.sinks.csv_report import report_lines, write_report
 from contrail.sources import landing
@@ -184,3 +195,36 @@ def landing_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_landing_reports(
         read_landing_lines(spark, data_dir), fresh_folder(spark, "landing-reports")
     )
+
+
+def approx_top_flyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter passengers (support 0.2%, error 0.02%) in one pass."""
+    return sketches.heavy_flyers(read_legs(spark, data_dir), sketches.SUPPORT, sketches.ERROR)
+
+
+def approx_distinct_passengers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct passengers per month of year."""
+    return sketches.distinct_passengers_by_month(read_legs(spark, data_dir))
+
+
+def approx_leg_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of legs per passenger."""
+    return sketches.leg_count_quantiles(read_legs(spark, data_dir))
+
+
+def passenger_dimension_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One passenger record per ID."""
+    return cleaning.passenger_dimension(read_passengers(spark, data_dir))
+
+
+def leg_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned leg table (bad rows set aside) and return it."""
+    root = fresh_folder(spark, "normalized-legs")
+    return cleaning.write_normalized_legs(
+        read_legs(spark, data_dir), f"{root}/clean", f"{root}/rejected"
+    )
+
+
+def next_stop_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-stop model per stop, with its held-out accuracy."""
+    return prediction.next_stop_model(read_legs(spark, data_dir))
