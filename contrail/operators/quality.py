@@ -170,3 +170,39 @@ SELECT col AS "column",
   count(*) FILTER (WHERE bad) AS bad_rows
 FROM c GROUP BY 1
 """
+
+
+LATE_AFTER_DAYS = 7
+
+
+def late_legs_by_month(legs: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Rows per flight year and month that landed long after the flight.
+
+    A row is late when the calendar day it landed is more than
+    `late_after_days` after its flight date; rows whose date does not parse
+    are left out. Late rows are why landed order differs from date order.
+    Columns: year int, month int, rows bigint, late_rows bigint,
+    max_days_late int.
+    """
+    day = flight_date("date")
+    lag = F.datediff(F.to_date("received_at"), day)
+    return (
+        legs.select(F.year(day).alias("year"), F.month(day).alias("month"), lag.alias("lag"))
+        .where(F.col("year").isNotNull())
+        .groupBy("year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("lag") > late_after_days).alias("late_rows"),
+            F.max("lag").alias("max_days_late"),
+        )
+    )
+
+
+LATE_LEGS_BY_MONTH_SQL = f"""
+WITH l AS (SELECT {DUCKDB_FLIGHT_DATE} AS d, received_at FROM legs)
+SELECT CAST(year(d) AS INTEGER) AS "year", CAST(month(d) AS INTEGER) AS "month",
+       count(*) AS "rows",
+       count(*) FILTER (WHERE date_diff('day', d, CAST(received_at AS DATE)) > 7) AS late_rows,
+       CAST(max(date_diff('day', d, CAST(received_at AS DATE))) AS INTEGER) AS max_days_late
+FROM l WHERE d IS NOT NULL GROUP BY 1, 2
+"""

@@ -228,3 +228,13 @@ def leg_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_stop_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-stop model per stop, with its held-out accuracy."""
     return prediction.next_stop_model(read_legs(spark, data_dir))
+
+
+def late_legs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per flight month that landed more than a week after the flight."""
+    return quality.late_legs_by_month(read_legs(spark, data_dir))
+
+
+def passenger_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger IDs spelled more than one way, grouped by canonical ID."""
+    return cleaning.passenger_id_variants(read_legs(spark, data_dir), read_passengers(spark, data_dir))
