@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +59,18 @@ def fold_passenger(
         last_to = (bool(t_cut), int(t_head), int(t_best), int(t_tail)) if has_to else None
     else:
         froms, last_to = EMPTY, None
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    for r in rows.itertuples(index=False):
-        if r.has_from:
-            froms = combine(froms, (bool(r.f_cut), int(r.f_head), int(r.f_best), int(r.f_tail)))
-        if r.has_to:
-            last_to = (bool(r.t_cut), int(r.t_head), int(r.t_best), int(r.t_tail))
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.argsort(rows["seq"].to_numpy(), kind="stable")
+    has_from = rows["has_from"].to_numpy()[order]
+    f = [rows[c].to_numpy()[order] for c in ("f_cut", "f_head", "f_best", "f_tail")]
+    for i in np.flatnonzero(has_from):
+        froms = combine(froms, (bool(f[0][i]), int(f[1][i]), int(f[2][i]), int(f[3][i])))
+    has_to = np.flatnonzero(rows["has_to"].to_numpy()[order])
+    if len(has_to):
+        j = order[has_to[-1]]
+        last_to = (bool(rows["t_cut"].iat[j]), int(rows["t_head"].iat[j]),
+                   int(rows["t_best"].iat[j]), int(rows["t_tail"].iat[j]))
     whole = combine(froms, last_to) if last_to is not None else froms
     state.update((*froms, last_to is not None, *(last_to or EMPTY)))
     yield pd.DataFrame({"Passenger_ID": [key[0]], "Longest_Run": [longest(whole)]})
