@@ -13,10 +13,12 @@
 
 from __future__ import annotations
 
+import sys
 import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ DISTINCT_RSD = 0.01
 QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
 QUANTILE_ACCURACY = 100_000
 
+# Ship this module's task-side functions by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (k+1)-th largest counter, keep the positive ones."""

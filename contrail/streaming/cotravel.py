@@ -11,10 +11,12 @@ on a few hundred weights); everything else is Spark aggregation.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,10 @@ INCREMENTS = "pair_increments"
 INCREMENT_SCHEMA = "a string, b string, inc bigint"
 FLIGHT_STATE_SCHEMA = "members array<string>, weights array<bigint>"
 
+# Ship this module's task-side functions by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def pair_increments(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState

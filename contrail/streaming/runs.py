@@ -10,10 +10,12 @@ logged per batch and the report keeps each passenger's latest value.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +32,10 @@ PASSENGER_STATE_SCHEMA = (
 )
 EMPTY = (False, 0, 0, 0)
 
+# Ship this module's task-side functions by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def combine(a: tuple, b: tuple) -> tuple:
     """Summary of stops a followed by stops b (same rule as the batch fold)."""
