@@ -1,98 +1,46 @@
 """Passenger pairs who flew together, kept current as legs arrive.
 
-State is kept per flight: the weight (rows so far) of each passenger on it,
-so rows of one flight that land months apart still pair. When a batch adds
-rows to a flight, only the pairs involving a changed passenger get an
-increment, ``new_p * new_q - old_p * old_q``; increments are logged per
-batch and summed per pair for the report. The per-flight state update is
-an ``applyInPandasWithState`` function over the flight's new rows (numpy
-on a few hundred weights); everything else is Spark aggregation.
+A stream-stream inner self-join on flightId: Spark keeps every leg row with
+a flight and a passenger in the join state (in the checkpoint, one value per
+row, keyed by flight), so a row pairs with every row of its flight that
+landed earlier and, when later rows land, with those too; each pair of rows
+is emitted once, when the later one arrives. Rows of one flight that land
+months apart still match. Each micro-batch's pair rows are counted per
+passenger pair before they are logged, and the report sums the logged
+counts per pair: m and n rows of two passengers on a flight add m * n.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from contrail.operators.cotravel import MIN_SHARED
 from contrail.streaming.io import create_log, read_log, run, write_batch
 
 INCREMENTS = "pair_increments"
 INCREMENT_SCHEMA = "a string, b string, inc bigint"
-FLIGHT_STATE_SCHEMA = "members array<string>, weights array<bigint>"
-
-# Ship this module's task-side functions by value, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pair_increments(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Update one flight's passenger weights and emit the pair increments."""
-    if state.exists:
-        members, weights = state.get
-        old = dict(zip(members, (int(w) for w in weights)))
-    else:
-        old = {}
-    delta: dict[str, int] = {}
-    for batch in batches:
-        for pid, n in batch["passengerId"].value_counts().items():
-            delta[pid] = delta.get(pid, 0) + int(n)
-    new = dict(old)
-    for pid, n in delta.items():
-        new[pid] = new.get(pid, 0) + n
-    ids = np.array(list(new), dtype=object)
-    new_w = np.array([new[p] for p in ids], dtype=np.int64)
-    old_w = np.array([old.get(p, 0) for p in ids], dtype=np.int64)
-    changed = np.array([p in delta for p in ids], dtype=bool)
-    parts = []
-    for i in np.flatnonzero(changed):
-        p = ids[i]
-        # Each unordered pair once: skip changed partners that sort before p (they emit it).
-        mask = (ids != p) & ~(changed & (ids < p))
-        if not mask.any():
-            continue
-        q = ids[mask]
-        inc = new_w[i] * new_w[mask] - old_w[i] * old_w[mask]
-        first = q < p
-        parts.append(pd.DataFrame({
-            "a": np.where(first, q, p),
-            "b": np.where(first, p, q),
-            "inc": inc,
-        }))
-    state.update((list(ids), [int(w) for w in new_w]))
-    if parts:
-        yield pd.concat(parts, ignore_index=True)
+def _log_pair_counts(batch: DataFrame, batch_id: int, table: str) -> None:
+    counts = batch.groupBy(F.col("p_x").alias("a"), F.col("p_y").alias("b")).agg(
+        F.count(F.lit(1)).alias("inc")
+    )
+    write_batch(counts, table, batch_id)
 
 
 def start_shared_flights(legs: DataFrame, work_dir: str, until_caught_up: bool = True) -> StreamingQuery:
-    """Run the per-flight pair state over a leg stream."""
+    """Run the pair self-join over a leg stream; progress and output under `work_dir`."""
     spark = legs.sparkSession
     table = f"{work_dir}/{INCREMENTS}"
     create_log(spark, table, INCREMENT_SCHEMA)
-    increments = (
-        legs.where(F.col("flightId").isNotNull() & F.col("passengerId").isNotNull())
-        .select("flightId", "passengerId")
-        .groupBy("flightId")
-        .applyInPandasWithState(
-            pair_increments,
-            outputStructType=INCREMENT_SCHEMA,
-            stateStructType=FLIGHT_STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    writer = increments.writeStream.outputMode("append").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, table, batch_id)
+    rows = legs.where(F.col("flightId").isNotNull() & F.col("passengerId").isNotNull())
+    left = rows.select(F.col("flightId").alias("f_x"), F.col("passengerId").alias("p_x"))
+    right = rows.select(F.col("flightId").alias("f_y"), F.col("passengerId").alias("p_y"))
+    pairs = left.join(right, (F.col("f_x") == F.col("f_y")) & (F.col("p_x") < F.col("p_y")))
+    writer = pairs.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: _log_pair_counts(batch, batch_id, table)
     )
     return run(writer, f"{work_dir}/checkpoint", until_caught_up)
 
