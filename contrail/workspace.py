@@ -23,14 +23,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job"
             )
+        # A local session only: the folder is on this machine, like its executors.
         root = tempfile.mkdtemp(prefix="contrail-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
