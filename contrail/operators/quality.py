@@ -162,13 +162,17 @@ c AS (
   UNION ALL SELECT 'flightId', flightId, flightId IS NOT NULL AND regexp_matches(flightId, '[^\\x00-\\x20]') AND regexp_matches(flightId, '[^0-9]') FROM l
   UNION ALL SELECT 'from', "from", false FROM l
   UNION ALL SELECT 'to', "to", false FROM l
-  UNION ALL SELECT 'date', "date", "date" IS NOT NULL AND regexp_matches("date", '[^\\x00-\\x20]') AND d IS NULL FROM l)
-SELECT col AS "column",
+  UNION ALL SELECT 'date', "date", "date" IS NOT NULL AND regexp_matches("date", '[^\\x00-\\x20]') AND d IS NULL FROM l),
+a AS (
+SELECT col,
   count(*) FILTER (WHERE v IS NULL) AS null_rows,
   count(*) FILTER (WHERE v IS NOT NULL AND NOT regexp_matches(v, '[^\\x00-\\x20]')) AS blank_rows,
   count(*) FILTER (WHERE regexp_matches(v, '[^\\x00-\\x20]') AND regexp_matches(v, '^[\\x00-\\x20]|[\\x00-\\x20]$', 's')) AS padded_rows,
   count(*) FILTER (WHERE bad) AS bad_rows
-FROM c GROUP BY 1
+FROM c GROUP BY 1)
+SELECT k.col AS "column", coalesce(null_rows, 0) AS null_rows, coalesce(blank_rows, 0) AS blank_rows,
+       coalesce(padded_rows, 0) AS padded_rows, coalesce(bad_rows, 0) AS bad_rows
+FROM (VALUES ('passengerId'), ('flightId'), ('from'), ('to'), ('date')) AS k(col) LEFT JOIN a USING (col)
 """
 
 
