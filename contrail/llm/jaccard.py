@@ -1,10 +1,10 @@
 """Documents linked by the Jaccard similarity of their word shingles, with no link missed.
 
 The join follows a token-group matrix. Documents with equal shingles count as
-one. Similar ones, which share their smallest shingle hash, form groups of a
-few dozen, and each group stands in the matrix under the shingles of its
-documents. Two groups are opened, and their documents compared, only if they
-share a shingle that similar documents must share:
+one. Similar ones, which share their smallest shingle hash, form groups, and
+each group stands in the matrix under shingles of its documents. A document
+is sent to a group, and compared there, only if the two share a shingle that
+similar documents must share:
 
 * Of two sets with similarity t or more, the larger must share one of any
   (1 - t) n + 1 of its n shingles, and the smaller one of any
@@ -13,10 +13,10 @@ share a shingle that similar documents must share:
 * The order puts the most frequent shingles of the corpus last, so a passage
   that many documents share does not bring them together. Any order gives the
   same links; this one only saves work.
-* Before two opened groups are compared, each document's overlap with the
-  other group's union bounds what it can share with a single document there.
+* In the group, a document's overlap with the union of all shingles there
+  bounds what it can share with a single one. Too small a bound ends the visit.
 
-Opened groups yield the links that connect their documents, not every pair.
+Groups yield the links that connect their documents, not every pair.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ from contrail.workspace import drop_stage, write_stage
 SHINGLE_WORDS = 5
 # Links need 100 * shared >= 75 * union.
 PERCENT = 75
-GROUP_DOCUMENTS = 64
+GROUP_DOCUMENTS = 512
+# Documents that visit a group in one task.
+VISITORS = 512
 # Shingles counted as frequent: in so many texts of a batch, the first so many of the corpus.
 FREQUENT_IN_BATCH = 4
 FREQUENT_SHINGLES = 200_000
@@ -63,7 +65,7 @@ def _frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _described(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Each document's set size, a 128-bit hash of its set, its smallest hash and its chosen shingles."""
+    """Each document's set size, a 128-bit hash of its set, its smallest hash and its chosen shingles, the first `rare` of them not frequent."""
     frequent = _frequent_shingles(docs, text)
     by_hash = np.argsort(frequent)
     frequent = frequent[by_hash]
@@ -78,19 +80,19 @@ def _described(docs: DataFrame, key: str, text: str) -> DataFrame:
                 known = at < len(frequent)
                 known[known] = frequent[at[known]] == found[known]
                 common[known] = 1 + by_hash[at[known]]
-                chosen = found[np.argsort(common, kind="stable")] if known.any() else found
-                chosen = chosen[: n - -(-PERCENT * n // 100) + 1] if n else found
+                order = np.argsort(common, kind="stable")[: n - -(-PERCENT * n // 100) + 1 if n else 0]
+                chosen, rare = found[order], int((common[order] == 0).sum())
                 rows.append((
                     n, int(mix(found ^ np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)),
                     int(np.bitwise_xor.reduce(mix(found ^ np.uint64(2))).astype(np.int64)) if n else 0,
-                    int(found[0].astype(np.int64)) if n else 0, chosen.astype(np.int64),
+                    int(found[0].astype(np.int64)) if n else 0, chosen.astype(np.int64), rare,
                 ))
-            frame = pd.DataFrame(rows, columns=["n", "h1", "h2", "smallest", "chosen"])
+            frame = pd.DataFrame(rows, columns=["n", "h1", "h2", "smallest", "chosen", "rare"])
             frame.insert(0, "id", batch["id"].astype("Int64").to_numpy())
             yield frame
 
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInPandas(
-        describe, "id long, n long, h1 long, h2 long, smallest long, chosen array<long>"
+        describe, "id long, n long, h1 long, h2 long, smallest long, chosen array<long>, rare int"
     )
 
 
@@ -101,7 +103,8 @@ def _grouped(described: DataFrame) -> DataFrame:
     are dealt out over several.
     """
     distinct = described.where("n > 0 AND id IS NOT NULL").groupBy("h1", "h2", "n").agg(
-        F.min("id").alias("id"), F.first("smallest").alias("smallest"), F.first("chosen").alias("chosen")
+        F.min("id").alias("id"), F.first("smallest").alias("smallest"), F.first("chosen").alias("chosen"),
+        F.first("rare").alias("rare"),
     )
     crowded = (
         described.where("n > 0").select("smallest", "h1", "h2").distinct().groupBy("smallest").count()
@@ -110,53 +113,65 @@ def _grouped(described: DataFrame) -> DataFrame:
     )
     part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
     return distinct.join(sized(crowded), "smallest", "left").select(
-        "id", "n", "chosen", F.xxhash64("smallest", part).alias("group")
+        "id", "n", "chosen", "rare", F.xxhash64("smallest", part).alias("group")
     )
 
 
-def _groups_to_open(grouped: DataFrame) -> DataFrame:
-    """Pairs of groups (a <= b) that may hold similar documents."""
+def _visits(grouped: DataFrame) -> DataFrame:
+    """Documents (id) and other groups that may hold a similar one, no larger than they are."""
     # The smaller of two similar sets shares one of fewer shingles: n - ceil(2t / (1 + t) n) + 1.
-    fewer = F.expr(f"CAST(n - CEIL({2 * PERCENT} * n / {100 + PERCENT}) + 1 AS INT)")
-    larger = grouped.select(F.col("group").alias("a"), F.explode("chosen").alias("shingle"))
-    smaller = grouped.select(F.col("group").alias("b"), F.explode(F.slice("chosen", F.lit(1), fewer)).alias("shingle"))
-    between = larger.join(smaller, "shingle").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    within = grouped.groupBy("group").count().where("count > 1").select(F.col("group").alias("a"), F.col("group").alias("b"))
-    return between.distinct().union(within)
-
-
-def _links(ids: np.ndarray, group: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all similar documents of two groups, from each document to a smaller id."""
-    size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    union, column = np.unique(np.concatenate(sets), return_inverse=True)
-    first = group == group[0]
-    if not first.all():
-        # Whoever shares too little with the other group's union resembles nobody there.
-        overlap = np.zeros(len(sets), dtype=np.int64)
-        for side in (first, ~first):
-            held = np.zeros(len(union), dtype=bool)
-            held[column[side[owner]]] = True
-            overlap += ~side * np.bincount(owner, weights=held[column], minlength=len(sets)).astype(np.int64)
-        open_to_other = 100 * overlap >= PERCENT * size
-        if not (open_to_other & first).any() or not (open_to_other & ~first).any():
-            return ids[:0], ids[:0]
-        keep = np.flatnonzero(open_to_other)
-        return _compared(ids[keep], [sets[i] for i in keep])
-    return _compared(ids, sets)
-
-
-def _compared(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    fewer = F.expr(f"n - CEIL({2 * PERCENT} * n / {100 + PERCENT}) + 1")
+    entry = F.posexplode("chosen").alias("place", "shingle")
+    larger = grouped.select("id", "n", "rare", F.col("group").alias("own"), entry)
+    smaller = grouped.select("group", F.col("n").alias("low"), "rare", fewer.alias("fewer"), entry).where("place < fewer")
+    visits = None
+    for rare in (True, False):
+        side = F.col("place") < F.col("rare") if rare else F.col("place") >= F.col("rare")
+        groups = smaller.where(side).select("shingle", "group", "low", F.col("low").alias("high"))
+        if not rare:
+            # A frequent shingle stands in the matrix once for each group.
+            groups = groups.groupBy("shingle", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        fits = (
+            f"own != group AND (n > low OR n = low AND own > group) AND 100 * high >= {PERCENT} * n"
+        )
+        found = larger.where(side).select("id", "n", "own", "shingle").join(groups, "shingle").where(fits)
+        found = found.select("id", "group").distinct()
+        visits = found if visits is None else visits.union(found).distinct()
+    return visits
+
+
+def _table(column: np.ndarray, owner: np.ndarray, count: int, start: int) -> np.ndarray:
+    here = (column >= start) & (column < start + COMPARED_SHINGLES)
+    table = np.zeros((count, COMPARED_SHINGLES), dtype=np.float32)
+    table[owner[here], column[here] - start] = 1
+    return table
+
+
+def _links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], among_members: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all similar documents of a group and its visitors.
+
+    Each link goes from a document to a smaller id.
+    """
     size = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), size)
-    union, column = np.unique(np.concatenate(sets), return_inverse=True)
-    shared = np.zeros((len(sets), len(sets)))
-    for start in range(0, len(union), COMPARED_SHINGLES):
-        here = (column >= start) & (column < start + COMPARED_SHINGLES)
-        table = np.zeros((len(sets), min(COMPARED_SHINGLES, len(union) - start)), dtype=np.float32)
-        table[owner[here], column[here] - start] = 1
+    union, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    in_group = np.zeros(len(union), dtype=bool)
+    in_group[column[member[owner]]] = True
+    bound = np.bincount(owner, weights=in_group[column], minlength=len(sets))
+    stay = member | (100 * bound >= PERCENT * size)
+    # Only shingles that two of the remaining documents hold can be shared.
+    counted = stay[owner] & (holders[column] > 1)
+    _, column = np.unique(column[counted], return_inverse=True)
+    rows = np.cumsum(stay) - 1
+    owner, ids, size, member = rows[owner[counted]], ids[stay], size[stay], member[stay]
+    shared = np.zeros((len(ids), len(ids)), dtype=np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, COMPARED_SHINGLES):
+        table = _table(column, owner, len(ids), start)
         shared += table @ table.T
     similar = 100 * shared >= PERCENT * (size[:, None] + size[None, :] - shared)
+    if not among_members:
+        similar &= ~(member[:, None] & member[None, :])
+    np.fill_diagonal(similar, True)
     smallest = ids.copy()
     while True:
         reached = np.where(similar, smallest[None, :], np.iinfo(np.int64).max).min(axis=1)
@@ -167,16 +182,23 @@ def _compared(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.n
     return ids[linked], smallest[linked]
 
 
-def _open_groups(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Links (id, other) between the documents of each pair of groups."""
+def _open_groups(visits: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (id, other) between the documents of each group and those that visit it.
 
-    def open_pair(frame: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(s, dtype="<u8") for s in frame["shingles"]]
-        ids, others = _links(frame["id"].to_numpy(), frame["group"].to_numpy(), sets)
+    `visits` has id, group and part; `sets` has id, group and shingles.
+    """
+
+    def open_group(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        member = frame["member"].to_numpy()
+        found = [np.frombuffer(s, dtype="<u8") for s in frame["shingles"]]
+        ids, others = _links(frame["id"].to_numpy(), member, found, key[1] == 0)
         return pd.DataFrame({"id": ids, "other": others})
 
-    sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("group"))
-    return sides.join(members, "group").groupBy("a", "b").applyInPandas(open_pair, "id long, other long")
+    crowd = sets.groupBy("group").count().where("count > 1").select("group", F.lit(0).cast("long").alias("part"))
+    parts = visits.select("group", "part").union(crowd).distinct()
+    members = sets.join(parts, "group").select("group", "part", "id", "shingles", F.lit(True).alias("member"))
+    visitors = visits.join(sets.select("id", "shingles"), "id").select("group", "part", "id", "shingles", F.lit(False).alias("member"))
+    return members.union(visitors).groupBy("group", "part").applyInPandas(open_group, "id long, other long")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,30 +212,39 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     described, _ = write_stage(_described(docs, key, text), "shingle-sets")
     grouped = _grouped(described)
-    pairs, pairs_folder = write_stage(_groups_to_open(grouped), "group-pairs")
-    opened = pairs.select(F.col("a").alias("group")).union(pairs.select("b")).distinct()
-    wanted, wanted_folder = write_stage(grouped.select("id", "group").join(sized(opened), "group"), "compared-documents")
+    visits, visits_folder = write_stage(_visits(grouped), "group-visits")
+    crowded = visits.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / VISITORS).alias("parts")).where("parts > 1")
+    dealt = visits.join(sized(crowded), "group", "left").select(
+        "id", "group", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).alias("part")
+    )
+    places = grouped.select("id", "group")
+    opened = visits.select("group").union(places.groupBy("group").count().where("count > 1").select("group")).distinct()
+    compared = places.join(sized(opened), "group").select("id", "group").union(
+        places.join(sized(visits.select("id").distinct()), "id").select("id", "group")
+    ).distinct()
+    compared, compared_folder = write_stage(compared, "compared-documents")
 
     def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             packed = [s.astype("<u8").tobytes() for s in _sets(list(batch["text"]))]
             yield pd.DataFrame({"id": batch["id"], "group": batch["group"], "shingles": packed})
 
-    members = (
-        docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(sized(wanted), "id")
+    sets = (
+        docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(sized(compared), "id")
         .select("id", "group", "text").mapInPandas(collect_sets, "id long, group long, shingles binary")
     )
-    components, _ = write_stage(connected_components(_open_groups(pairs, members)), "components")
-    for folder in (pairs_folder, wanted_folder):
+    sets, sets_folder = write_stage(sets, "compared-sets")
+    components, _ = write_stage(connected_components(_open_groups(dealt, sets)), "components")
+    for folder in (visits_folder, compared_folder, sets_folder):
         drop_stage(docs.sparkSession, folder)
 
     # A further join key makes Spark shuffle both sides for the join, so it can split a hot set.
-    sets = (
+    classes = (
         described.where("n > 0").groupBy("h1", "h2", "n").agg(F.min("id").alias("first_id"))
         .join(components, F.col("first_id") == F.col("node"), "left")
         .select("h1", "h2", "n", F.xxhash64("h1", "h2").alias("seal"), F.coalesce("component", "first_id").alias("component_id"))
     )
     rows = described.select("id", "n", "h1", "h2", F.xxhash64("h1", "h2").alias("seal"))
-    linked = rows.where("n > 0").join(sets, ["h1", "h2", "n", "seal"], "left").select("id", "n", "component_id")
+    linked = rows.where("n > 0").join(classes, ["h1", "h2", "n", "seal"], "left").select("id", "n", "component_id")
     alone = rows.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
     return linked.union(alone).toDF(key, "n_shingles", "component_id")
