@@ -6,10 +6,9 @@ each group stands in the matrix under shingles of its documents. A document
 is sent to a group, and compared there, only if the two share a shingle that
 similar documents must share:
 
-* Of two sets with similarity t or more, the larger must share one of any
-  (1 - t) n + 1 of its n shingles, and the smaller one of any
-  (1 - 2t / (1 + t)) n + 1, if both choose in the same order. Only these enter
-  the matrix.
+* Two sets with similarity t or more share one of any (1 - t) n + 1 of their n
+  shingles, if both choose in the same order. Only these enter the matrix, and
+  the number they share there bounds what the sets can share in all.
 * The order puts the most frequent shingles of the corpus last, so a passage
   that many documents share does not bring them together. Any order gives the
   same links; this one only saves work.
@@ -97,47 +96,50 @@ def _described(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _grouped(described: DataFrame) -> DataFrame:
-    """One row per distinct set, with its smallest document id and its group.
+    """The document with the smallest id of each distinct set, with its group.
 
-    Sets with the same smallest hash share a group; where they are many, they
-    are dealt out over several.
+    Sets with the same smallest hash share a group, named after a document in
+    it; where they are many, they are dealt out over several.
     """
-    distinct = described.where("n > 0 AND id IS NOT NULL").groupBy("h1", "h2", "n").agg(
-        F.min("id").alias("id"), F.first("smallest").alias("smallest"), F.first("chosen").alias("chosen"),
-        F.first("rare").alias("rare"),
-    )
-    crowded = (
-        described.where("n > 0").select("smallest", "h1", "h2").distinct().groupBy("smallest").count()
-        .where(F.col("count") > GROUP_DOCUMENTS)
-        .select("smallest", F.ceil(F.col("count") / GROUP_DOCUMENTS).alias("parts"))
-    )
-    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
-    return distinct.join(sized(crowded), "smallest", "left").select(
-        "id", "n", "chosen", "rare", F.xxhash64("smallest", part).alias("group")
+    sets = described.where("n > 0 AND id IS NOT NULL")
+    repeated = sets.groupBy("h1", "h2", "n").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    distinct = (
+        sets.join(sized(repeated.where("copies > 1").drop("copies")), ["h1", "h2", "n"], "left")
+        .where("first_id IS NULL OR id = first_id")
     )
+    shared = distinct.groupBy("smallest").agg(F.min("id").alias("name"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    parts = F.ceil(F.col("size") / GROUP_DOCUMENTS)
+    group = F.when(parts > 1, F.xxhash64("name", F.pmod(F.xxhash64("id"), parts))).otherwise(F.coalesce("name", "id"))
+    return distinct.join(sized(shared), "smallest", "left").select("id", "n", "chosen", "rare", group.alias("group"))
 
 
 def _visits(grouped: DataFrame) -> DataFrame:
     """Documents (id) and other groups that may hold a similar one, no larger than they are."""
-    # The smaller of two similar sets shares one of fewer shingles: n - ceil(2t / (1 + t) n) + 1.
-    fewer = F.expr(f"n - CEIL({2 * PERCENT} * n / {100 + PERCENT}) + 1")
-    entry = F.posexplode("chosen").alias("place", "shingle")
-    larger = grouped.select("id", "n", "rare", F.col("group").alias("own"), entry)
-    smaller = grouped.select("group", F.col("n").alias("low"), "rare", fewer.alias("fewer"), entry).where("place < fewer")
-    visits = None
+    entries = grouped.select("id", "n", "rare", "group", F.posexplode("chosen").alias("place", "shingle"))
+    fits = f"x.group != y.group AND (x.n > y.low OR x.n = y.low AND x.group > y.group) AND 100 * y.high >= {PERCENT} * x.n"
+    shared = None
     for rare in (True, False):
-        side = F.col("place") < F.col("rare") if rare else F.col("place") >= F.col("rare")
-        groups = smaller.where(side).select("shingle", "group", "low", F.col("low").alias("high"))
-        if not rare:
+        side = entries.where("place < rare" if rare else "place >= rare").select("shingle", "id", "n", "group")
+        if rare:
+            # Both sides are the same table, which Spark shuffles once.
+            pairs = side.alias("x").join(side.alias("y"), "shingle").where(fits.replace("y.low", "y.n").replace("y.high", "y.n"))
+            low = F.col("y.n")
+        else:
             # A frequent shingle stands in the matrix once for each group.
-            groups = groups.groupBy("shingle", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        fits = (
-            f"own != group AND (n > low OR n = low AND own > group) AND 100 * high >= {PERCENT} * n"
-        )
-        found = larger.where(side).select("id", "n", "own", "shingle").join(groups, "shingle").where(fits)
-        found = found.select("id", "group").distinct()
-        visits = found if visits is None else visits.union(found).distinct()
-    return visits
+            groups = side.groupBy("shingle", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+            pairs = side.alias("x").join(groups.alias("y"), "shingle").where(fits)
+            low = F.col("y.low")
+        found = pairs.select("x.id", "x.n", F.col("y.group").alias("group"), low.alias("low"))
+        shared = found if shared is None else shared.union(found)
+    # All shingles that a pair shares among the chosen ones are counted here. The others are at most
+    # the larger set's rest, and together they must reach t / (1 + t) of both sizes.
+    smallest = f"GREATEST(low, CEIL({PERCENT} * n / 100))"
+    needed = f"CEIL({PERCENT} * (n + {smallest}) / {100 + PERCENT})"
+    rest = f"CEIL({PERCENT} * n / 100) - 1"
+    return (
+        shared.groupBy("id", "n", "group").agg(F.count(F.lit(1)).alias("shared"), F.min("low").alias("low"))
+        .where(f"shared + {rest} >= {needed}").select("id", "group")
+    )
 
 
 def _table(column: np.ndarray, owner: np.ndarray, count: int, start: int) -> np.ndarray:
