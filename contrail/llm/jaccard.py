@@ -42,7 +42,7 @@ VISITORS = 512
 FREQUENT_IN_BATCH = 4
 FREQUENT_SHINGLES = 200_000
 # Columns of the shingle table that are compared at once.
-COMPARED_SHINGLES = 1 << 16
+COMPARED_SHINGLES = 1 << 13
 
 
 def _sets(texts: list[str | None]) -> Iterator[np.ndarray]:
