@@ -1,8 +1,8 @@
 """Documents linked by the Jaccard similarity of their word shingles, with no link missed.
 
 The join follows a token-group matrix. Documents with equal shingles count as
-one. Similar ones, which share their smallest shingle hash, form groups, and
-each group stands in the matrix under shingles of its documents. A document
+one. Similar ones, which mostly share a marking shingle, form groups, and each
+group stands in the matrix under shingles of its documents. A document
 is sent to a group, and compared there, only if the two share a shingle that
 similar documents must share:
 
@@ -64,7 +64,12 @@ def _frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _described(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Each document's set size, a 128-bit hash of its set, its smallest hash and its chosen shingles, the first `rare` of them not frequent."""
+    """Each document's set size, a 128-bit hash of its set, its mark and its chosen shingles.
+
+    The first `rare` chosen shingles are not frequent. The mark is the first
+    frequent one, which copies with different changes still share, or else the
+    smallest hash of the set.
+    """
     frequent = _frequent_shingles(docs, text)
     by_hash = np.argsort(frequent)
     frequent = frequent[by_hash]
@@ -84,21 +89,22 @@ def _described(docs: DataFrame, key: str, text: str) -> DataFrame:
                 rows.append((
                     n, int(mix(found ^ np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)),
                     int(np.bitwise_xor.reduce(mix(found ^ np.uint64(2))).astype(np.int64)) if n else 0,
-                    int(found[0].astype(np.int64)) if n else 0, chosen.astype(np.int64), rare,
+                    int((chosen[rare] if rare < len(chosen) else found[0]).astype(np.int64)) if n else 0,
+                    chosen.astype(np.int64), rare,
                 ))
-            frame = pd.DataFrame(rows, columns=["n", "h1", "h2", "smallest", "chosen", "rare"])
+            frame = pd.DataFrame(rows, columns=["n", "h1", "h2", "mark", "chosen", "rare"])
             frame.insert(0, "id", batch["id"].astype("Int64").to_numpy())
             yield frame
 
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInPandas(
-        describe, "id long, n long, h1 long, h2 long, smallest long, chosen array<long>, rare int"
+        describe, "id long, n long, h1 long, h2 long, mark long, chosen array<long>, rare int"
     )
 
 
 def _grouped(described: DataFrame) -> DataFrame:
     """The document with the smallest id of each distinct set, with its group.
 
-    Sets with the same smallest hash share a group, named after a document in
+    Sets with the same mark share a group, named after a document in
     it; where they are many, they are dealt out over several.
     """
     sets = described.where("n > 0 AND id IS NOT NULL")
@@ -107,10 +113,10 @@ def _grouped(described: DataFrame) -> DataFrame:
         sets.join(sized(repeated.where("copies > 1").drop("copies")), ["h1", "h2", "n"], "left")
         .where("first_id IS NULL OR id = first_id")
     )
-    shared = distinct.groupBy("smallest").agg(F.min("id").alias("name"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = distinct.groupBy("mark").agg(F.min("id").alias("name"), F.count(F.lit(1)).alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / GROUP_DOCUMENTS)
     group = F.when(parts > 1, F.xxhash64("name", F.pmod(F.xxhash64("id"), parts))).otherwise(F.coalesce("name", "id"))
-    return distinct.join(sized(shared), "smallest", "left").select("id", "n", "chosen", "rare", group.alias("group"))
+    return distinct.join(sized(shared), "mark", "left").select("id", "n", "chosen", "rare", group.alias("group"))
 
 
 def _visits(grouped: DataFrame) -> DataFrame:
@@ -198,8 +204,8 @@ def _open_groups(visits: DataFrame, sets: DataFrame) -> DataFrame:
 
     crowd = sets.groupBy("group").count().where("count > 1").select("group", F.lit(0).cast("long").alias("part"))
     parts = visits.select("group", "part").union(crowd).distinct()
-    members = sets.join(parts, "group").select("group", "part", "id", "shingles", F.lit(True).alias("member"))
-    visitors = visits.join(sets.select("id", "shingles"), "id").select("group", "part", "id", "shingles", F.lit(False).alias("member"))
+    members = sets.join(sized(parts), "group").select("group", "part", "id", "shingles", F.lit(True).alias("member"))
+    visitors = sets.select("id", "shingles").join(sized(visits), "id").select("group", "part", "id", "shingles", F.lit(False).alias("member"))
     return members.union(visitors).groupBy("group", "part").applyInPandas(open_group, "id long, other long")
 
 

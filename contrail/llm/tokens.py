@@ -28,9 +28,9 @@ from pyspark.sql import types as T
 # One position in this many is a cut, on average.
 CHUNK_CHARS = 1024
 # Characters of encoded chunks that a task remembers before it starts anew.
-REMEMBERED_CHARS = 8_000_000
+REMEMBERED_CHARS = 4_000_000
 # Characters of text encoded in one call.
-CALL_CHARS = 2_000_000
+CALL_CHARS = 250_000
 
 
 def _pieces(text: str) -> list[str]:
