@@ -35,21 +35,22 @@ def main(argv: list[str] | None = None) -> None:
     for sub in (batch, landed):
         sub.add_argument("--top-n", type=int, default=TOP_N)
         sub.add_argument("--min-shared", type=int, default=MIN_SHARED)
+        sub.add_argument("--parallel", action="store_true", help="write each report as several files at once")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"contrail-{args.job}").getOrCreate()
     if args.job == "reports" and args.csv:
         written = reports.run_csv_reports(
-            spark, args.legs, args.passengers, args.out, args.top_n, args.min_shared
+            spark, args.legs, args.passengers, args.out, args.top_n, args.min_shared, not args.parallel
         )
     elif args.job == "reports":
         written = reports.run_reports(
             spark.read.parquet(args.legs), spark.read.parquet(args.passengers),
-            args.out, args.top_n, args.min_shared,
+            args.out, args.top_n, args.min_shared, not args.parallel,
         )
     else:
         written = reports.run_landing_reports(
-            spark.read.parquet(args.lines), args.out, args.top_n, args.min_shared
+            spark.read.parquet(args.lines), args.out, args.top_n, args.min_shared, not args.parallel
         )
     for row in written.collect():
         print(f"{row['report']}\t{row['rows']}")

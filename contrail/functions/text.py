@@ -21,12 +21,12 @@ def is_blank(value: Column) -> Column:
 
 def is_padded(value: Column) -> Column:
     """True for a non-blank value that starts or ends with a character at or below U+0020."""
-    return has_visible_char(value) & value.rlike(r"(?s)^[\x00-\x20]|[\x00-\x20]$")
+    return has_visible_char(value) & value.rlike(r"(?s)^[\x00-\x20]|[\x00-\x20]\z")
 
 
 def strip_control(value: Column) -> Column:
     """Remove surrounding characters at or below U+0020 (Java's String.trim)."""
-    return F.regexp_replace(value, r"(?s)^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(value, r"(?s)^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def java_regex_quote(literal: str) -> str:

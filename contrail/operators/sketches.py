@@ -1,10 +1,7 @@
 """Approximate reports with stated error bounds, in one pass over the legs.
 
-* Heavy hitters: a Misra-Gries summary with k = ceil(1/error) counters per
-  partition, merged across partitions by summing counters and subtracting
-  the (k+1)-th largest sum. Summaries are mergeable, so each partition
-  ships at most k rows and every estimate undercounts by at most
-  error * N, whatever the skew.
+* Heavy hitters: Spark's frequent-items sketch (``approx_top_k``), sized so
+  that every estimate is within half the stated error.
 * Distinct passengers per month: HyperLogLog++ (``approx_count_distinct``)
   at 1% relative standard deviation.
 * Quantiles of legs per passenger: Greenwald-Khanna (``percentile_approx``)
@@ -13,12 +10,8 @@
 
 from __future__ import annotations
 
-import sys
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,75 +19,31 @@ from contrail.functions.dates import DUCKDB_FLIGHT_DATE, flight_date
 
 SUPPORT = 0.002
 ERROR = 0.0002
+MOST_TRACKED = 1_000_000
 DISTINCT_RSD = 0.01
 QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
 QUANTILE_ACCURACY = 100_000
 
-# Ship this module's task-side functions by value, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest counter, keep the positive ones."""
-    if len(counts) <= k:
-        return counts
-    top = counts.nlargest(k + 1)
-    cut = top.iloc[k]
-    kept = top.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def _partition_summary(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            seen = batch["passengerId"].value_counts()
-            counters = _reduce(counters.add(seen, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({
-            "passengerId": counters.index.astype(object),
-            "counter": counters.values.astype("int64"),
-            "rows": 0,
-        })
-        total = pd.DataFrame({"passengerId": [None], "counter": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
 def heavy_flyers(legs: DataFrame, support: float = SUPPORT, error: float = ERROR) -> DataFrame:
     """Passengers with at least `support` of all (passenger, flight) rows.
 
     Every ID with count >= support*N is reported, none below
-    (support - error)*N, and est_flights is within error*N below the true
-    count. Columns: passengerId string, est_flights bigint.
+    (support - error)*N, and est_flights is within error*N of the true count.
+    Columns: passengerId string, est_flights bigint.
     """
-    k = math.ceil(1.0 / error)
-    rows = legs.where(F.col("passengerId").isNotNull() & F.col("flightId").isNotNull()).select(
-        "passengerId"
-    )
-    summaries = rows.mapInPandas(_partition_summary(k), "passengerId string, counter long, rows long")
-    total = summaries.agg(F.sum("rows").alias("n"))
-    merged = (
-        summaries.where(F.col("passengerId").isNotNull())
-        .groupBy("passengerId")
-        .agg(F.sum("counter").alias("counter"))
-    )
-    cut = (
-        merged.orderBy(F.desc("counter")).limit(k + 1)
-        .agg(F.count(F.lit(1)).alias("kept"), F.min("counter").alias("smallest"))
-        .select(F.when(F.col("kept") > k, F.col("smallest")).otherwise(F.lit(0)).alias("cut"))
+    # A sketch of M slots is off by 3.5 * N / M at most; M is a power of two, of which 3/4 are tracked.
+    slots = 2 ** math.ceil(math.log2(7 / error))
+    if 0.75 * slots > MOST_TRACKED:
+        raise ValueError(f"an error of {error} needs more counters than Spark's sketch has")
+    most = math.ceil(1 / (support - error))
+    rows = legs.where(F.col("passengerId").isNotNull() & F.col("flightId").isNotNull())
+    top = rows.agg(
+        F.expr(f"approx_top_k(passengerId, {most}, {max(most, slots * 3 // 4)})").alias("top"), F.count(F.lit(1)).alias("n")
     )
     return (
-        merged.crossJoin(F.broadcast(cut.crossJoin(total)))
-        .select("passengerId", (F.col("counter") - F.col("cut")).alias("est_flights"), "n")
-        .where(
-            (F.col("est_flights") > 0)
-            & (F.col("est_flights") >= F.lit(support - error) * F.col("n"))
-        )
-        .select("passengerId", F.col("est_flights").cast("long").alias("est_flights"))
+        top.select(F.explode("top").alias("entry"), "n")
+        .where(F.col("entry.count") >= F.lit(support - error / 2) * F.col("n"))
+        .select(F.col("entry.item").alias("passengerId"), F.col("entry.count").alias("est_flights"))
     )
 
 

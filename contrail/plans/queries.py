@@ -226,8 +226,24 @@ def leg_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_stop_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-stop model per stop, with its held-out accuracy."""
-    return prediction.next_stop_model(read_legs(spark, data_dir))
+    """Each passenger's predicted next stop, with the model's held-out accuracy."""
+    return prediction.next_stops(read_legs(spark, data_dir))
+
+
+def route_month_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each route in each month's leg rows."""
+    return routes.route_month_shares(read_legs(spark, data_dir))
+
+
+def passenger_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers of each first month who flew again in each later month."""
+    return flyers.passenger_retention(read_legs(spark, data_dir))
+
+
+def longest_run_landed_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of stops outside the UK over landed leg records, in file and line order."""
+    legs = landing.landed_legs(read_landing_lines(spark, data_dir))
+    return journeys.longest_run(legs, "uk", order=journeys.BY_FILE_LINE)
 
 
 def late_legs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

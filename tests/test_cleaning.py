@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from contrail.functions.text import is_padded, strip_control
 from contrail.operators import cleaning, prediction
 
 
@@ -68,14 +69,30 @@ def test_write_normalized_round_trip(spark, sf001):
     assert clean.where(F.col("flight_date").isNull()).count() == 0
 
 
-def test_next_stop_beats_fallback(spark, sf01):
+def test_next_stop_per_passenger_uses_recent_stops(spark):
+    # Made-up journeys: what follows `b` depends on where the passenger came from.
+    rows, seq = [], 0
+    for p in range(60):
+        for day, (a, b) in enumerate([("a", "b"), ("b", "c"), ("x", "b"), ("b", "y")] * 3, start=1):
+            seq += 1
+            rows.append((seq, f"p{p}", a, b, f"2024-01-{day:02d}"))
+    rows += [(9001, "new", "a", "b", "2024-02-01"), (9002, "other", "x", "b", "2024-02-01"), (9003, None, "a", "b", "2024-02-01")]
+    legs = spark.createDataFrame(rows, "seq long, passengerId string, `from` string, `to` string, date string")
+    found = {r["passengerId"]: r for r in prediction.next_stops(legs).collect()}
+    assert len(found) == 62
+    assert (found["new"]["predicted"], found["other"]["predicted"]) == ("c", "y")
+    two, one = (prediction.heldout_accuracy(legs, stops).first()[0] for stops in (2, 1))
+    assert two > one
+
+
+def test_next_stop_on_real_legs_beats_the_most_frequent_stop(spark, sf01):
     legs = spark.read.parquet(f"{sf01}/legs.parquet")
-    model = prediction.next_stop_model(legs)
-    accuracy = model.select("heldout_accuracy").first()[0]
-    steps = prediction.steps(legs)
-    train = steps.where(~prediction.is_holdout(F.col("passengerId")))
-    test = steps.where(prediction.is_holdout(F.col("passengerId")))
-    fallback = prediction.fallback_stop(train).first()[0]
-    baseline = test.agg(F.avg(F.when(F.col("next_stop") == fallback, 1.0).otherwise(0.0))).first()[0]
-    assert accuracy > baseline
-    assert model.select("stop").distinct().count() == model.count()
+    assert prediction.heldout_accuracy(legs).first()[0] >= prediction.heldout_accuracy(legs, 0).first()[0]
+
+
+def test_only_characters_up_to_a_space_count_as_padding(spark):
+    values = {"x \u0085": False, "x \u2028": False, "x ": True, "x\n": True, "x": False}
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    found = rows.select("v", is_padded(F.col("v")).alias("padded"), strip_control(F.col("v")).alias("bare")).collect()
+    assert {r["v"]: r["padded"] for r in found} == values
+    assert all(r["bare"] == (r["v"].rstrip(" \n") if r["padded"] else r["v"]) for r in found)

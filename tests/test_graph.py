@@ -6,7 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 
+import pytest
+
 from contrail.operators import cotravel, graph
+from contrail.operators.components import connected_components
 
 
 def _edges(spark, data_dir):
@@ -53,3 +56,18 @@ def test_rank_solves_the_equation(spark, sf001):
     vec = np.array([got[n] for n in nodes])
     assert abs(vec.sum() - 1.0) < 1e-9
     assert np.max(np.abs(vec - want)) < 1e-10
+
+
+def test_one_giant_component_and_a_long_chain(spark):
+    star = spark.range(1, 3000).selectExpr("id AS a", "0L AS b")
+    chain = spark.range(5000, 5200).selectExpr("id AS a", "id + 1 AS b")
+    odd = spark.createDataFrame([(7000, 7000), (None, 3), (4, 4)], "a long, b long")
+    found = {r["node"]: r["component"] for r in connected_components(star.union(chain).union(odd)).collect()}
+    assert found == {i: 0 for i in range(3000)} | {i: 5000 for i in range(5000, 5201)}
+    assert connected_components(odd).count() == 0
+
+
+def test_rank_that_does_not_settle_is_an_error(spark, sf001):
+    legs = spark.read.parquet(f"{sf001}/legs.parquet")
+    with pytest.raises(RuntimeError, match="settled"):
+        graph.companion_rank(legs, max_rounds=5)

@@ -42,7 +42,13 @@ def test_heavy_flyers_many_partitions_tight_error(spark, folder):
             assert pid in got
     for pid, est in got.items():
         assert f[pid] >= (s - e) * n
-        assert f[pid] - e * n <= est <= f[pid]
+        assert f[pid] - e * n <= est <= f[pid] + e * n
+
+
+def test_heavy_flyers_read_the_legs_once_without_python(spark, folder):
+    plan = sketches.heavy_flyers(spark.read.parquet(f"{folder}/legs.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "Python" not in plan and "Pandas" not in plan
 
 
 def test_distinct_passengers_within_five_percent(spark, folder):
