@@ -14,7 +14,7 @@ texts of both classes every text scores the share of label 1, or 0.5.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +57,17 @@ def _counts(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate((found, _TRIPLES + more)), np.concatenate((triples[found], repeats[more]))
 
 
+def _dense(used: np.ndarray, texts: Iterable[tuple[np.ndarray, np.ndarray]], count: int) -> np.ndarray:
+    """The counts of the features in use, one row per text."""
+    column = np.full(_FEATURES, -1)
+    column[used] = np.arange(len(used))
+    dense = np.zeros((count, len(used)), dtype=np.float32)
+    for row, (features, counts) in zip(dense, texts):
+        at = column[features]
+        row[at[at >= 0]] = counts[at >= 0]
+    return dense
+
+
 @dataclass
 class QualityModel:
     """Labelled texts in the latent space, and the way there."""
@@ -68,12 +79,7 @@ class QualityModel:
     labels: np.ndarray
 
     def place(self, texts: list[str | None]) -> np.ndarray:
-        column = np.full(_FEATURES, -1)
-        column[self.used] = np.arange(len(self.used))
-        dense = np.zeros((len(texts), len(self.used)), dtype=np.float32)
-        for row, (features, counts) in zip(dense, _counts(texts)):
-            at = column[features]
-            row[at[at >= 0]] = counts[at >= 0]
+        dense = _dense(self.used, _counts(texts), len(texts))
         return _unit(_unit(np.log1p(dense) * self.weight) @ self.projection)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
@@ -119,13 +125,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
     labels = np.array([r["label"] for r in rows], dtype=np.float32)
     if len(set(labels)) < 2:
         return float(labels.mean()) if len(labels) else 0.5
-    full = np.zeros((len(rows), _FEATURES), dtype=np.float32)
-    for line, r in zip(full, rows):
-        line[np.frombuffer(r["features"], "<i4")] = np.frombuffer(r["counts"], "<f4")
-    texts_with = (full > 0).sum(axis=0)
-    used = np.flatnonzero(texts_with >= min(MIN_TEXTS, len(rows) // 2))
+    features = [np.frombuffer(r["features"], "<i4") for r in rows]
+    texts_with = np.bincount(np.concatenate(features), minlength=_FEATURES)
+    used = np.flatnonzero(texts_with >= max(1, min(MIN_TEXTS, len(rows) // 2)))
     weight = (np.log((1 + len(rows)) / (1 + texts_with[used])) + 1).astype(np.float32)
-    terms = _unit(np.log1p(full[:, used]) * weight)
+    dense = _dense(used, ((f, np.frombuffer(r["counts"], "<f4")) for f, r in zip(features, rows)), len(rows))
+    terms = _unit(np.log1p(dense) * weight)
     _, _, axes = np.linalg.svd(terms, full_matrices=False)
     projection = axes[:DIMENSIONS].T.astype(np.float32)
     return QualityModel(used, weight, projection, _unit(terms @ projection), labels)
