@@ -116,6 +116,18 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     return F.pandas_udf(run, T.BinaryType())(text)
 
 
+def _spelled(definition: str) -> list[bytes]:
+    """The bytes of every token id."""
+    byte = _byte_of_letter()
+    tokenizer = json.loads(definition)
+    added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+    vocabulary = tokenizer["model"]["vocab"] | added
+    spelled = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        spelled[i] = bytes(map(byte.__getitem__, token))
+    return spelled
+
+
 def _byte_of_letter() -> dict[str, int]:
     """The letters that byte-level vocabularies write for the 256 bytes."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -129,11 +141,7 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
         definition = source.read()
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        byte = _byte_of_letter()
-        vocabulary = _load(definition).get_vocab(with_added_tokens=True)
-        spelled = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            spelled[i] = bytes(byte[c] for c in token)
+        spelled = _spelled(definition)
         for batch in batches:
             yield pd.Series([
                 b"".join(map(spelled.__getitem__, np.frombuffer(x or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
