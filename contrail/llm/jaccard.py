@@ -41,6 +41,8 @@ VISITORS = 512
 # Shingles counted as frequent: in so many texts of a batch, the first so many of the corpus.
 FREQUENT_IN_BATCH = 4
 FREQUENT_SHINGLES = 200_000
+# Documents whose shingles a task describes at once.
+DESCRIBED_DOCUMENTS = 2_000
 # Columns of the shingle table that are compared at once.
 COMPARED_SHINGLES = 1 << 13
 
@@ -49,14 +51,28 @@ def _sets(texts: list[str | None]) -> Iterator[np.ndarray]:
     return (shingles(words, SHINGLE_WORDS) for words in word_hashes(texts))
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), DESCRIBED_DOCUMENTS):
+            yield batch.iloc[start : start + DESCRIBED_DOCUMENTS].reset_index(drop=True)
+
+
+def _repeated(values: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur at least so many times, and how often; sorts `values` in place."""
+    values.sort()
+    last = max(len(values) - times + 1, 0)
+    found, n = np.unique(values[:last][values[:last] == values[times - 1 :]], return_counts=True)
+    return found, n + times - 1
+
+
 def _frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """The corpus's most frequent shingles, rarest first: a list of fixed length."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen, n = np.unique(np.concatenate([*_sets(list(batch["text"])), np.empty(0, np.uint64)]), return_counts=True)
-            often = n >= FREQUENT_IN_BATCH
-            yield pd.DataFrame({"shingle": seen[often].astype(np.int64), "n": n[often]})
+            held = np.concatenate([*_sets(list(batch["text"])), np.empty(0, np.uint64)])
+            often, n = _repeated(held, FREQUENT_IN_BATCH)
+            yield pd.DataFrame({"shingle": often.astype(np.int64), "n": n})
 
     counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "shingle long, n long")
     top = counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES)
@@ -75,7 +91,7 @@ def _described(docs: DataFrame, key: str, text: str) -> DataFrame:
     frequent = frequent[by_hash]
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _parts(batches):
             rows = []
             for found in _sets(list(batch["text"])):
                 n = len(found)
@@ -233,7 +249,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     compared, compared_folder = write_stage(compared, "compared-documents")
 
     def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _parts(batches):
             packed = [s.astype("<u8").tobytes() for s in _sets(list(batch["text"]))]
             yield pd.DataFrame({"id": batch["id"], "group": batch["group"], "shingles": packed})
 
