@@ -24,11 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.sizes import sized
-from contrail.llm.words import mix, shingles, word_hashes
+from contrail.llm.words import mix, shingles, text_lists, word_hashes
 from contrail.operators.components import connected_components
 from contrail.workspace import drop_stage, write_stage
 
@@ -41,20 +42,22 @@ VISITORS = 512
 # Shingles counted as frequent: in so many texts of a batch, the first so many of the corpus.
 FREQUENT_IN_BATCH = 4
 FREQUENT_SHINGLES = 200_000
-# Documents whose shingles a task describes at once.
-DESCRIBED_DOCUMENTS = 2_000
+# Documents whose texts a task holds as strings, and whose shingles it describes at once.
+DESCRIBED_DOCUMENTS = 1_000
 # Columns of the shingle table that are compared at once.
 COMPARED_SHINGLES = 1 << 13
 
 
-def _sets(texts: list[str | None]) -> Iterator[np.ndarray]:
-    return (shingles(words, SHINGLE_WORDS) for words in word_hashes(texts))
+def _sets(column: pa.Array) -> Iterator[np.ndarray]:
+    for texts in text_lists(column, DESCRIBED_DOCUMENTS):
+        for words in word_hashes(texts):
+            yield shingles(words, SHINGLE_WORDS)
 
 
-def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), DESCRIBED_DOCUMENTS):
-            yield batch.iloc[start : start + DESCRIBED_DOCUMENTS].reset_index(drop=True)
+        for start in range(0, batch.num_rows, DESCRIBED_DOCUMENTS):
+            yield batch.slice(start, DESCRIBED_DOCUMENTS)
 
 
 def _repeated(values: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,13 +71,13 @@ def _repeated(values: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
 def _frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """The corpus's most frequent shingles, rarest first: a list of fixed length."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = np.concatenate([*_sets(list(batch["text"])), np.empty(0, np.uint64)])
+            held = np.concatenate([*_sets(batch.column("text")), np.empty(0, np.uint64)])
             often, n = _repeated(held, FREQUENT_IN_BATCH)
-            yield pd.DataFrame({"shingle": often.astype(np.int64), "n": n})
+            yield pa.record_batch({"shingle": often.astype(np.int64), "n": n.astype(np.int64)})
 
-    counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "shingle long, n long")
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "shingle long, n long")
     top = counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES)
     return np.array([row[0] for row in top.select("shingle").collect()][::-1], dtype=np.int64).astype(np.uint64)
 
@@ -90,10 +93,10 @@ def _described(docs: DataFrame, key: str, text: str) -> DataFrame:
     by_hash = np.argsort(frequent)
     frequent = frequent[by_hash]
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             rows = []
-            for found in _sets(list(batch["text"])):
+            for found in _sets(batch.column("text")):
                 n = len(found)
                 at = np.searchsorted(frequent, found)
                 common = np.zeros(n, dtype=np.int64)
@@ -108,11 +111,11 @@ def _described(docs: DataFrame, key: str, text: str) -> DataFrame:
                     int((chosen[rare] if rare < len(chosen) else found[0]).astype(np.int64)) if n else 0,
                     chosen.astype(np.int64), rare,
                 ))
-            frame = pd.DataFrame(rows, columns=["n", "h1", "h2", "mark", "chosen", "rare"])
-            frame.insert(0, "id", batch["id"].astype("Int64").to_numpy())
-            yield frame
+            described = (pa.array(values, kind) for values, kind in zip(zip(*rows), kinds))
+            yield pa.record_batch([batch.column("id"), *described], ["id", "n", "h1", "h2", "mark", "chosen", "rare"])
 
-    return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInPandas(
+    kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.int32()]
+    return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
         describe, "id long, n long, h1 long, h2 long, mark long, chosen array<long>, rare int"
     )
 
@@ -248,14 +251,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ).distinct()
     compared, compared_folder = write_stage(compared, "compared-documents")
 
-    def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
-            packed = [s.astype("<u8").tobytes() for s in _sets(list(batch["text"]))]
-            yield pd.DataFrame({"id": batch["id"], "group": batch["group"], "shingles": packed})
+            packed = pa.array([s.astype("<u8").tobytes() for s in _sets(batch.column("text"))], pa.binary())
+            yield pa.record_batch({"id": batch.column("id"), "group": batch.column("group"), "shingles": packed})
 
     sets = (
-        docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(sized(compared), "id")
-        .select("id", "group", "text").mapInPandas(collect_sets, "id long, group long, shingles binary")
+        docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(sized(compared), "id")
+        .select("id", "group", "text").mapInArrow(collect_sets, "id long, group long, shingles binary")
     )
     sets, sets_folder = write_stage(sets, "compared-sets")
     components, _ = write_stage(connected_components(_open_groups(dealt, sets)), "components")

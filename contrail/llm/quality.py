@@ -19,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.words import windows, word_hashes
+from contrail.llm.words import text_lists, windows, word_hashes
 
 # Labelled texts of each class that the model is fitted on, and that texts are compared with.
 SAMPLE_PER_CLASS = 2000
@@ -32,7 +33,8 @@ NEIGHBOURS = 25
 SHARPNESS = 8
 # A kind of three characters is used if so many texts of the sample have it.
 MIN_TEXTS = 5
-BLOCK = 1024
+# Texts compared at once.
+BLOCK = 512
 
 # Kinds of bytes: letters, capitals, digits, space, line feed, controls, then each punctuation mark.
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[]_|~"
@@ -141,11 +143,10 @@ def quality_score(model: QualityModel | float, text: Column) -> Column:
     if isinstance(model, float):
         return F.lit(model)
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = list(batch)
-            blocks = [model.score(texts[i : i + BLOCK]) for i in range(0, len(texts), BLOCK)]
-            yield pd.Series(np.concatenate(blocks) if blocks else [], dtype="float64")
+            blocks = [model.score(texts) for texts in text_lists(batch, BLOCK)]
+            yield pa.array(np.concatenate([*blocks, np.empty(0)]), pa.float64())
 
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, "double")(text)
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "double")(text)

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,7 +81,7 @@ def _encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
-def _in_calls(texts: list[str]) -> Iterator[list[str]]:
+def _in_calls(texts: Iterable[str]) -> Iterator[list[str]]:
     call: list[str] = []
     size = 0
     for text in texts:
@@ -106,14 +106,14 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     if (json.loads(definition).get("pre_tokenizer") or {}).get("type") != "ByteLevel":
         raise ValueError(f"{tokenizer_file} is not a byte-level BPE tokenizer")
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition)
         for batch in batches:
-            texts = [text or "" for text in batch]
-            yield pd.Series([ids for call in _in_calls(texts) for ids in encoder(call)], dtype=object)
+            texts = (text.as_py() or "" for text in batch)
+            yield pa.array([ids for call in _in_calls(texts) for ids in encoder(call)], pa.binary())
 
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, T.BinaryType())(text)
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, T.BinaryType())(text)
 
 
 def _spelled(definition: str) -> list[bytes]:
@@ -140,13 +140,13 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     with open(tokenizer_file, encoding="utf-8") as source:
         definition = source.read()
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = _spelled(definition)
         for batch in batches:
-            yield pd.Series([
-                b"".join(map(spelled.__getitem__, np.frombuffer(x or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
+            yield pa.array([
+                b"".join(map(spelled.__getitem__, np.frombuffer(x.as_py() or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
                 for x in batch
-            ], dtype=object)
+            ], pa.string())
 
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, T.StringType())(ids)
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, T.StringType())(ids)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, to bound memory.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _ODD = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, dtype=bool)
@@ -46,6 +47,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def text_lists(column: pa.Array, count: int) -> Iterator[list[str | None]]:
+    """A text column as Python strings, in lists of `count` texts."""
+    for start in range(0, len(column), count):
+        yield column.slice(start, count).to_pylist()
+
+
 def text_slices(texts: list[str | None]) -> Iterator[list[bytes]]:
     """The texts as bytes, in lists of about SLICE_BYTES; None counts as empty."""
     parts: list[bytes] = []
