@@ -15,17 +15,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.words import find_words, text_slices, windows
+from contrail.llm.words import batch_parts, find_words, text_slices, windows
 
 WINDOW_WORDS = 8
 # A window needs this many words that are no placeholders.
 LITERAL_WORDS = 4
 # Share of an item's windows that a document must hold.
 MIN_COVERED = 0.5
+# Texts that a task holds as strings at once.
+HELD_TEXTS = 1_000
 # Flags of the filter through which document windows pass before the join; its size is fixed.
 FILTER_FLAGS = 1 << 23
 
@@ -65,10 +67,10 @@ def _templates(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray
 def _windows(texts: DataFrame, key: str, text: str, passing: np.ndarray | None) -> DataFrame:
     """Template windows: key, window hash, place, the words in its placeholders, windows in the text."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_parts(batches, HELD_TEXTS):
             rows = []
-            for i, (template, words) in zip(batch["key"], _templates(list(batch["text"]))):
+            for i, (template, words) in zip(batch["key"].to_pylist(), _templates(batch["text"].to_pylist())):
                 hashes = windows(template, WINDOW_WORDS)
                 if not len(hashes):
                     continue
@@ -80,13 +82,14 @@ def _windows(texts: DataFrame, key: str, text: str, passing: np.ndarray | None)
                 for at in np.flatnonzero(fit):
                     span = slice(at, at + WINDOW_WORDS)
                     slots = words[span][template[span] <= _UNIT]
-                    rows.append((i, hashes[at].astype(np.int64), at, slots.astype(np.int64).tolist(), total))
-            frame = pd.DataFrame(rows, columns=["key", "hash", "place", "slots", "total"])
-            frame["key"] = frame["key"].astype("Int64")
-            yield frame
+                    rows.append((i, hashes[at].astype(np.int64), at, slots.astype(np.int64), total))
+            if rows:
+                yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)], names)
 
+    names = ["key", "hash", "place", "slots", "total"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64()]
     named = texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return named.mapInPandas(run, "key long, hash long, place long, slots array<long>, total long")
+    return named.mapInArrow(run, "key long, hash long, place long, slots array<long>, total long")
 
 
 def find_benchmark_items(

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.sizes import sized
-from contrail.llm.words import mix, shingles, text_lists, word_hashes
+from contrail.llm.words import batch_parts, mix, shingles, text_lists, word_hashes
 from contrail.operators.components import connected_components
 from contrail.workspace import drop_stage, write_stage
 
@@ -45,7 +45,7 @@ FREQUENT_SHINGLES = 200_000
 # Documents whose texts a task holds as strings, and whose shingles it describes at once.
 DESCRIBED_DOCUMENTS = 1_000
 # Columns of the shingle table that are compared at once.
-COMPARED_SHINGLES = 1 << 13
+COMPARED_SHINGLES = 1 << 12
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -54,12 +54,6 @@ def _sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield shingles(words, SHINGLE_WORDS)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, DESCRIBED_DOCUMENTS):
-            yield batch.slice(start, DESCRIBED_DOCUMENTS)
-
-
 def _repeated(values: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
     """The values that occur at least so many times, and how often; sorts `values` in place."""
     values.sort()
@@ -94,7 +88,7 @@ def _described(docs: DataFrame, key: str, text: str) -> DataFrame:
     frequent = frequent[by_hash]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in batch_parts(batches, DESCRIBED_DOCUMENTS):
             rows = []
             for found in _sets(batch.column("text")):
                 n = len(found)
@@ -252,7 +246,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     compared, compared_folder = write_stage(compared, "compared-documents")
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in batch_parts(batches, DESCRIBED_DOCUMENTS):
             packed = pa.array([s.astype("<u8").tobytes() for s in _sets(batch.column("text"))], pa.binary())
             yield pa.record_batch({"id": batch.column("id"), "group": batch.column("group"), "shingles": packed})
 

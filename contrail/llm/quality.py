@@ -145,8 +145,8 @@ def quality_score(model: QualityModel | float, text: Column) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            blocks = [model.score(texts) for texts in text_lists(batch, BLOCK)]
-            yield pa.array(np.concatenate([*blocks, np.empty(0)]), pa.float64())
+            for texts in text_lists(batch, BLOCK):
+                yield pa.array(model.score(texts), pa.float64())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "double")(text)

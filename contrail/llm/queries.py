@@ -34,8 +34,8 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests of both."""
     docs = read_table(spark, data_dir, "documents")
     file = tokenizer_file()
-    encoded = docs.select("doc_id", tokens.encode(F.col("text"), file).alias("ids"))
-    return encoded.withColumn("decoded", tokens.decode(F.col("ids"), file)).select(
+    encoded = docs.select("doc_id", tokens.encode_and_decode(F.col("text"), file).alias("tokens"))
+    return encoded.select("doc_id", "tokens.*").select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -94,6 +94,14 @@ def _in_calls(texts: Iterable[str]) -> Iterator[list[str]]:
         yield call
 
 
+def _definition(tokenizer_file: str) -> str:
+    with open(tokenizer_file, encoding="utf-8") as source:
+        definition = source.read()
+    if (json.loads(definition).get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        raise ValueError(f"{tokenizer_file} is not a byte-level BPE tokenizer")
+    return definition
+
+
 def encode(text: Column, tokenizer_file: str) -> Column:
     """Token ids (binary) of a text column, as the tokenizer encodes each whole text.
 
@@ -101,16 +109,13 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     pattern puts a single leading space with the word after it. No special
     tokens are added; those that stand in a text are recognised.
     """
-    with open(tokenizer_file, encoding="utf-8") as source:
-        definition = source.read()
-    if (json.loads(definition).get("pre_tokenizer") or {}).get("type") != "ByteLevel":
-        raise ValueError(f"{tokenizer_file} is not a byte-level BPE tokenizer")
+    definition = _definition(tokenizer_file)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition)
         for batch in batches:
-            texts = (text.as_py() or "" for text in batch)
-            yield pa.array([ids for call in _in_calls(texts) for ids in encoder(call)], pa.binary())
+            for call in _in_calls(text.as_py() or "" for text in batch):
+                yield pa.array(encoder(call), pa.binary())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, T.BinaryType())(text)
@@ -135,18 +140,37 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _text_of(ids: bytes | None, spelled: list[bytes]) -> str:
+    return b"".join(map(spelled.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
+
+
+def encode_and_decode(text: Column, tokenizer_file: str) -> Column:
+    """A struct of a text's token ids, as from `encode`, and `decoded`, the text that these ids spell.
+
+    Both steps share a Python worker, so the ids are not sent to a second one.
+    """
+    definition = _definition(tokenizer_file)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, spelled = _encoder(definition), _spelled(definition)
+        for batch in batches:
+            for call in _in_calls(text.as_py() or "" for text in batch):
+                ids = encoder(call)
+                decoded = pa.array([_text_of(x, spelled) for x in ids], pa.string())
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "ids binary, decoded string")(text)
+
+
 def decode(ids: Column, tokenizer_file: str) -> Column:
     """The text of token ids as `encode` keeps them, special tokens included."""
-    with open(tokenizer_file, encoding="utf-8") as source:
-        definition = source.read()
+    definition = _definition(tokenizer_file)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = _spelled(definition)
         for batch in batches:
-            yield pa.array([
-                b"".join(map(spelled.__getitem__, np.frombuffer(x.as_py() or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
-                for x in batch
-            ], pa.string())
+            yield pa.array([_text_of(x.as_py(), spelled) for x in batch], pa.string())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, T.StringType())(ids)

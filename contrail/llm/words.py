@@ -47,6 +47,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def batch_parts(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in batches of at most `count`."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, count):
+            yield batch.slice(start, count)
+
+
 def text_lists(column: pa.Array, count: int) -> Iterator[list[str | None]]:
     """A text column as Python strings, in lists of `count` texts."""
     for start in range(0, len(column), count):

@@ -44,10 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with a check that they decode to its text."""
-    file = q.tokenizer_file()
-    encoded = docs.select("doc_id", "lang", "source", "text", tokens.encode(F.col("text"), file).alias("ids"))
-    same = tokens.decode(F.col("ids"), file) == F.coalesce("text", F.lit(""))
-    return encoded.select(
+    encoded = docs.withColumn("tokens", tokens.encode_and_decode(F.col("text"), q.tokenizer_file()))
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "lang", "source", "text", "tokens.*").select(
         "doc_id", "lang", "source", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", same.alias("decodes")
     )
 

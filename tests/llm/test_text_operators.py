@@ -56,11 +56,13 @@ def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(spark, tokenizer_
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
     encoded = docs.withColumn("ids", tokens.encode(F.col("text"), tokenizer_file))
-    rows = encoded.withColumn("decoded", tokens.decode(F.col("ids"), tokenizer_file)).collect()
+    both = tokens.encode_and_decode(F.col("text"), tokenizer_file)
+    rows = encoded.withColumn("decoded", tokens.decode(F.col("ids"), tokenizer_file)).withColumn("both", both).collect()
     expected = Tokenizer.from_file(tokenizer_file)
     for row in rows:
         ids = np.frombuffer(row["ids"], dtype="<u4").tolist()
         assert ids == expected.encode(row["text"] or "", add_special_tokens=False).ids
+        assert row["both"] == (row["ids"], row["decoded"])
         assert row["decoded"] == (row["text"] or "") == expected.decode(ids, skip_special_tokens=False)
 
 
