@@ -2,9 +2,12 @@
 
 Words of documents and items become templates: numbers, names (capitalised
 words inside a sentence) and units after a number are replaced by typed
-placeholders. Windows of template words are joined by hash. A document holds
-an item if it covers enough of the item's windows and fills the placeholders
-consistently: what stands for one value of the item is the same everywhere.
+placeholders. Windows of template words are joined by hash. Windows at the
+same distance from their places in the item belong to one copy of it. A
+document holds an item if one copy covers enough of the item's windows and
+fills the placeholders consistently: what stands for one value of the item is
+the same everywhere. All copies together count as well, so that an item is
+also found when words were put in or left out between its parts.
 
 Items of fewer words than a window, and windows of mostly placeholders, say
 too little to be recognised and never match. NULL texts count as empty.
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.words import batch_parts, find_words, text_slices, windows
@@ -74,6 +77,8 @@ def _windows(texts: DataFrame, key: str, text: str, passing: np.ndarray | None)
                 hashes = windows(template, WINDOW_WORDS)
                 if not len(hashes):
                     continue
+                # Texts that share a key get places far apart, so that their windows never make up one copy.
+                first = int(words.sum() >> np.uint64(34)) << 32
                 held = np.concatenate(([0], np.cumsum(template > _UNIT)))
                 fit = held[WINDOW_WORDS:] - held[:-WINDOW_WORDS] >= LITERAL_WORDS
                 total = int(fit.sum())
@@ -82,7 +87,7 @@ def _windows(texts: DataFrame, key: str, text: str, passing: np.ndarray | None)
                 for at in np.flatnonzero(fit):
                     span = slice(at, at + WINDOW_WORDS)
                     slots = words[span][template[span] <= _UNIT]
-                    rows.append((i, hashes[at].astype(np.int64), at, slots.astype(np.int64), total))
+                    rows.append((i, hashes[at].astype(np.int64), first * (passing is not None) + at, slots.astype(np.int64), total))
             if rows:
                 yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)], names)
 
@@ -92,32 +97,48 @@ def _windows(texts: DataFrame, key: str, text: str, passing: np.ndarray | None)
     return named.mapInArrow(run, "key long, hash long, place long, slots array<long>, total long")
 
 
+def _judged(copies: DataFrame) -> DataFrame:
+    """With covered, reworded and held, whether the matches of a copy are enough and agree."""
+    filled = copies.withColumn("filled", F.array_distinct(F.flatten("matches.filled")))
+    return filled.withColumns({
+        "covered": F.size(F.array_distinct("matches.place")) / F.col("total"),
+        "reworded": F.exists("filled", lambda x: x["was"] != x["now"]),
+    }).withColumn("held", (F.col("covered") >= MIN_COVERED) & _agree("filled")).drop("filled")
+
+
+def _agree(filled: str) -> Column:
+    """Whether every value of the item was replaced by one value only."""
+    return F.size(filled) == F.size(F.array_distinct(f"{filled}.was"))
+
+
 def find_benchmark_items(
     docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text"
 ) -> DataFrame:
     """Documents and the benchmark items they contain.
 
     Columns: the document's key, the item's key, covered (share of the item's
-    windows), and reworded, whether a number, name or unit was replaced.
-    Several copies of an item in one document count once; rows that repeat a
-    key are taken together.
+    windows), and reworded, whether a number, name or unit was replaced. Of
+    several copies of an item in one document, or in rows that repeat a key,
+    the one that covers most is described, and of equal ones a verbatim one.
     """
     known = _windows(items, item, text, None).select(
-        F.col("key").alias(item), "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "total"
+        F.col("key").alias("item"), "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "total"
     )
     flags = known.select(F.pmod("hash", F.lit(FILTER_FLAGS))).distinct()
     passing = np.zeros(FILTER_FLAGS, dtype=bool)
     passing[[row[0] for row in flags.collect()]] = True
 
-    found = _windows(docs, key, text, passing).drop("total", "place")
-    matched = found.join(known, "hash")
+    found = _windows(docs, key, text, passing).drop("total")
     pairs = F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("now"))
-    whole = matched.groupBy("key", item).agg(
-        F.count_distinct("item_place").alias("n"), F.max("total").alias("total"),
-        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled"),
+    matched = found.join(known, "hash").withColumn("match", F.struct(F.col("item_place").alias("place"), pairs.alias("filled")))
+    copies = matched.groupBy("key", "item", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+        F.max("total").alias("total"), F.collect_set("match").alias("matches")
+    )
+    best = F.max(F.when(F.col("held"), F.struct("covered", (~F.col("reworded")).alias("verbatim"))))
+    together = _judged(copies).groupBy("key", "item").agg(
+        best.alias("best"), F.max("total").alias("total"), F.flatten(F.collect_list("matches")).alias("matches")
     )
-    return whole.select(
-        F.col("key").alias(key), item, (F.col("n") / F.col("total")).alias("covered"),
-        F.exists("filled", lambda x: x["was"] != x["now"]).alias("reworded"),
-        (F.size("filled") == F.size(F.array_distinct("filled.was"))).alias("consistent"),
-    ).where((F.col("covered") >= MIN_COVERED) & F.col("consistent")).drop("consistent")
+    pooled = F.when(F.col("held"), F.struct("covered", (~F.col("reworded")).alias("verbatim")))
+    return _judged(together).select(
+        F.col("key").alias(key), F.col("item").alias(item), F.coalesce("best", pooled).alias("best")
+    ).where("best IS NOT NULL").select(key, item, "best.covered", (~F.col("best.verbatim")).alias("reworded"))

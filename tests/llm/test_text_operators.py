@@ -240,6 +240,19 @@ def test_benchmark_items_are_found_verbatim_and_reworded(spark):
     assert decontamination.find_benchmark_items(table, items.limit(0)).count() == 0
 
 
+def leaks(spark, docs: list[str], items: list[str]) -> dict[tuple[int, int], bool]:
+    """Document and item numbers of the items found, and whether they are reworded."""
+    tables = [spark.createDataFrame(list(enumerate(t)), f"{key} long, text string") for t, key in ((docs, "doc_id"), (items, "item_id"))]
+    return {(r["doc_id"], r["item_id"]): r["reworded"] for r in decontamination.find_benchmark_items(*tables).collect()}
+
+
+def test_each_copy_of_a_benchmark_item_is_judged_by_itself(spark):
+    pumps = "Pump A fills 3 tanks in 2 hours working alone. Pump B fills 5 tanks in 4 hours working alone."
+    train = "A slow train leaves the old station with 40 people and picks up 12 more people at the next stop."
+    docs = [pumps, pumps.replace("3", "7"), f"{train} Now again: {train.replace('40', '55')}"]
+    assert leaks(spark, docs, [pumps, train]) == {(0, 0): False, (1, 0): True, (2, 1): False}
+
+
 def test_fixity_audit_finds_every_damaged_record(spark):
     # Deliberately damaged copies of made-up records.
     rng = random.Random(7)
