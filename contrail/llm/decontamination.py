@@ -2,9 +2,10 @@
 
 Words of documents and items become templates: numbers, names (capitalised
 words inside a sentence) and units after a number are replaced by typed
-placeholders. Windows of template words are joined by hash. Windows at the
-same distance from their places in the item belong to one copy of it. A
-document holds an item if one copy covers enough of the item's windows and
+placeholders. A capitalised word at the start of a sentence may be a name or
+not, so every text has two templates, and an item is found by either. Windows
+of template words are joined by hash. Windows at the same distance from their
+places in the item belong to one copy of it. A document holds an item if one copy covers enough of the item's windows and
 fills the placeholders consistently: what stands for one value of the item is
 the same everywhere. All copies together count as well, so that an item is
 also found when words were put in or left out between its parts.
@@ -46,11 +47,11 @@ _NUMBER, _NAME, _UNIT = (np.uint64(n) for n in (11, 13, 17))
 _UNIT_WORDS = find_words([u.encode() for u in UNITS], _GAPS)[3]
 
 
-def _templates(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's template words, and the words themselves."""
+def _templates(texts: list[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each text's words, and its templates: without and with names at the start of sentences."""
     for parts in text_slices(texts):
         data, starts, ends, words, last = find_words(parts, _GAPS, accents=True)
-        template = words.copy()
+        plain, opened = words.copy(), words.copy()
         if len(words):
             digits = np.concatenate(([0], np.cumsum((data >= 48) & (data < 58))))
             stops = np.concatenate(([0], np.cumsum(np.isin(data, np.frombuffer(b".!?\n:", dtype=np.uint8)))))
@@ -61,40 +62,43 @@ def _templates(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray
             upper = (data >= 65) & (data < 91)
             # A text all in capitals names nobody.
             capital = upper[starts] & ~upper[starts + 1] & (ends - starts > 1)
-            template[capital & inside] = _NAME
-            template[np.concatenate(([False], number[:-1])) & np.isin(words, _UNIT_WORDS)] = _UNIT
-            template[number] = _NUMBER
-        yield from zip(np.split(template, last[:-1]), np.split(words, last[:-1]))
+            unit = np.concatenate(([False], number[:-1])) & np.isin(words, _UNIT_WORDS)
+            for template, name in ((plain, capital & inside), (opened, capital)):
+                template[name] = _NAME
+                template[unit] = _UNIT
+                template[number] = _NUMBER
+        yield from zip(*(np.split(x, last[:-1]) for x in (words, plain, opened)))
 
 
 def _windows(texts: DataFrame, key: str, text: str, passing: np.ndarray | None) -> DataFrame:
-    """Template windows: key, window hash, place, the words in its placeholders, windows in the text."""
+    """Template windows: key, window hash, template, place, the words in its placeholders, windows in the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_parts(batches, HELD_TEXTS):
             rows = []
-            for i, (template, words) in zip(batch["key"].to_pylist(), _templates(batch["text"].to_pylist())):
-                hashes = windows(template, WINDOW_WORDS)
-                if not len(hashes):
-                    continue
+            for i, (words, *templates) in zip(batch["key"].to_pylist(), _templates(batch["text"].to_pylist())):
                 # Texts that share a key get places far apart, so that their windows never make up one copy.
-                first = int(words.sum() >> np.uint64(34)) << 32
-                held = np.concatenate(([0], np.cumsum(template > _UNIT)))
-                fit = held[WINDOW_WORDS:] - held[:-WINDOW_WORDS] >= LITERAL_WORDS
-                total = int(fit.sum())
-                if passing is not None:
-                    fit &= passing[hashes & np.uint64(FILTER_FLAGS - 1)]
-                for at in np.flatnonzero(fit):
-                    span = slice(at, at + WINDOW_WORDS)
-                    slots = words[span][template[span] <= _UNIT]
-                    rows.append((i, hashes[at].astype(np.int64), first * (passing is not None) + at, slots.astype(np.int64), total))
+                first = 0 if passing is None else int(words.sum() >> np.uint64(34)) << 32
+                for form, template in enumerate(templates):
+                    hashes = windows(template, WINDOW_WORDS) ^ np.uint64(form)
+                    if not len(hashes):
+                        continue
+                    held = np.concatenate(([0], np.cumsum(template > _UNIT)))
+                    fit = held[WINDOW_WORDS:] - held[:-WINDOW_WORDS] >= LITERAL_WORDS
+                    total = int(fit.sum())
+                    if passing is not None:
+                        fit &= passing[hashes & np.uint64(FILTER_FLAGS - 1)]
+                    for at in np.flatnonzero(fit):
+                        span = slice(at, at + WINDOW_WORDS)
+                        slots = words[span][template[span] <= _UNIT]
+                        rows.append((i, hashes[at].astype(np.int64), form, first + at, slots.astype(np.int64), total))
             if rows:
                 yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)], names)
 
-    names = ["key", "hash", "place", "slots", "total"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64()]
+    names = ["key", "hash", "form", "place", "slots", "total"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64()]
     named = texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return named.mapInArrow(run, "key long, hash long, place long, slots array<long>, total long")
+    return named.mapInArrow(run, "key long, hash long, form long, place long, slots array<long>, total long")
 
 
 def _judged(copies: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def find_benchmark_items(
     the one that covers most is described, and of equal ones a verbatim one.
     """
     known = _windows(items, item, text, None).select(
-        F.col("key").alias("item"), "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "total"
+        F.col("key").alias("item"), "hash", "form", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "total"
     )
     flags = known.select(F.pmod("hash", F.lit(FILTER_FLAGS))).distinct()
     passing = np.zeros(FILTER_FLAGS, dtype=bool)
@@ -130,15 +134,15 @@ def find_benchmark_items(
 
     found = _windows(docs, key, text, passing).drop("total")
     pairs = F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("now"))
-    matched = found.join(known, "hash").withColumn("match", F.struct(F.col("item_place").alias("place"), pairs.alias("filled")))
-    copies = matched.groupBy("key", "item", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    matched = found.join(known, ["hash", "form"]).withColumn("match", F.struct(F.col("item_place").alias("place"), pairs.alias("filled")))
+    copies = matched.groupBy("key", "item", "form", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.max("total").alias("total"), F.collect_set("match").alias("matches")
     )
-    best = F.max(F.when(F.col("held"), F.struct("covered", (~F.col("reworded")).alias("verbatim"))))
-    together = _judged(copies).groupBy("key", "item").agg(
-        best.alias("best"), F.max("total").alias("total"), F.flatten(F.collect_list("matches")).alias("matches")
+    best = F.when(F.col("held"), F.struct("covered", (~F.col("reworded")).alias("verbatim")))
+    together = _judged(copies).groupBy("key", "item", "form").agg(
+        F.max(best).alias("best"), F.max("total").alias("total"), F.flatten(F.collect_list("matches")).alias("matches")
+    )
+    found_items = _judged(together).groupBy("key", "item").agg(F.max(F.coalesce("best", best)).alias("best"))
+    return found_items.where("best IS NOT NULL").select(
+        F.col("key").alias(key), F.col("item").alias(item), "best.covered", (~F.col("best.verbatim")).alias("reworded")
     )
-    pooled = F.when(F.col("held"), F.struct("covered", (~F.col("reworded")).alias("verbatim")))
-    return _judged(together).select(
-        F.col("key").alias(key), F.col("item").alias(item), F.coalesce("best", pooled).alias("best")
-    ).where("best IS NOT NULL").select(key, item, "best.covered", (~F.col("best.verbatim")).alias("reworded"))

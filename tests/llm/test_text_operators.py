@@ -253,6 +253,13 @@ def test_each_copy_of_a_benchmark_item_is_judged_by_itself(spark):
     assert leaks(spark, docs, [pumps, train]) == {(0, 0): False, (1, 0): True, (2, 1): False}
 
 
+def test_benchmark_items_are_found_with_other_names_at_the_start_of_sentences(spark):
+    item = "Anna has 12 red apples in her basket. Peter has 7 green apples in his bag. Susan takes 3 of them home today."
+    renamed = item.replace("Anna", "Maria").replace("Peter", "John").replace("Susan", "Ellen")
+    docs = [item, renamed, f"Once more. {renamed.replace('12', '15')}", item.replace("apples", "plums").replace("has", "eats")]
+    assert leaks(spark, docs, [item]) == {(0, 0): False, (1, 0): True, (2, 0): True}
+
+
 def test_fixity_audit_finds_every_damaged_record(spark):
     # Deliberately damaged copies of made-up records.
     rng = random.Random(7)
