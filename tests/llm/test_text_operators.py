@@ -260,6 +260,20 @@ def test_benchmark_items_are_found_with_other_names_at_the_start_of_sentences(sp
     assert leaks(spark, docs, [item]) == {(0, 0): False, (1, 0): True, (2, 0): True}
 
 
+def test_parts_of_long_benchmark_items_and_whole_short_ones_are_found(spark):
+    rng = random.Random(8)
+    words = prose(rng, 59).split()
+    items = [" ".join(words), "How many legs do 3 spiders have?", "What is 12 times 7?", "Add 3 4 5 6 7 8 9 10 11 12 13", "", "?"]
+    docs = [
+        f"{prose(rng, 40)} {' '.join(words[15:44])} {prose(rng, 40)}", " ".join(words[15:27]),
+        "Tell me: how many legs do 3 spiders have? Or 5?", "How many legs do 8 spiders have?",
+        "So what is 12 times 7?", "What is 13 times 7?", "Now add 3 4 5 6 7 8 9 10 11 12 13.", "Add 3 4 5 6 7 8 9 10 11 12 14", "what is",
+    ]
+    assert leaks(spark, docs, items) == {
+        (0, 0): False, (2, 1): False, (3, 1): True, (4, 2): False, (6, 3): False,
+    }
+
+
 def test_fixity_audit_finds_every_damaged_record(spark):
     # Deliberately damaged copies of made-up records.
     rng = random.Random(7)
