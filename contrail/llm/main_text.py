@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 # Elements that browsers do not show as text, and elements without content.
 HIDDEN = frozenset("head script style noscript template svg math iframe object canvas audio video select datalist".split())
+# Elements that can stand in a head; any other one, or text, ends it.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that continue the line they stand in; all others begin a new block.
 INLINE = frozenset(
@@ -85,7 +87,16 @@ class _Page(HTMLParser):
     def close_to(self, depth: int) -> None:
         del self.open[depth:]
 
+    def end_head(self) -> None:
+        """Close an open head, unless a hidden part of it holds what follows."""
+        if len(self.open) > 1 and self.tag[self.open[1]] == "head":
+            if not any(self.tag[i] in ("noscript", "template") for i in self.open[2:]):
+                self.pieces.append((-1, ""))
+                self.close_to(1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS and tag not in ("html", "head"):
+            self.end_head()
         if tag in ("html", "body"):
             return
         block = tag not in INLINE
@@ -116,6 +127,8 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.tag[self.open[-1]] == "head" and data.strip():
+            self.end_head()
         self.pieces.append((self.open[-1], data))
 
 

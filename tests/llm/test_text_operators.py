@@ -305,6 +305,21 @@ def test_main_text_of_known_and_broken_pages(spark):
         assert r["text"] == pages.get(r["html"], ""), r["html"]
 
 
+def test_a_head_without_end_tag_hides_no_text():
+    def shown(html: str) -> str:
+        page = main_text._parse(html)
+        hidden = [False] * len(page.tag)
+        for i in range(1, len(hidden)):
+            hidden[i] = hidden[page.parent[i]] or page.tag[i] in main_text.HIDDEN
+        return "".join(text for i, text in page.pieces if i >= 0 and not hidden[i]).strip()
+
+    head = "<html><head><meta charset=utf-8><title>Name</title><style>p {}</style>\n"
+    for start in (head, head + "<body>", head + "</head><body>", head + "<noscript><link href=x></noscript><body class=a>"):
+        assert shown(start + "<p>It rained.</p>") == "It rained."
+    assert shown(head + "It rained.") == "It rained."
+    assert shown(head + "<noscript><p>Hidden</p></noscript><template><p>Hidden</p></template><p>It rained.") == "It rained."
+
+
 def test_large_tables_are_not_broadcast(spark):
     keys = spark.range(20).withColumnRenamed("id", "doc_id")
     joined = spark.range(5).withColumnRenamed("id", "doc_id")
