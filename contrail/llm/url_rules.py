@@ -3,8 +3,9 @@
 A fixed rule names a host, with all its subdomains, and the beginning of a
 path; the longest fitting rule decides. Where none fits, association rules
 decide: FP-growth finds the combinations of address tokens that mostly occur
-in blocked addresses. Each rule stands in an index under its tokens, and it
-holds for an address whose tokens reach it as often as it has tokens.
+in blocked addresses. The rules are a table with a row for each of their
+tokens. Addresses join it by token, and a rule holds for an address whose
+tokens reach it as often as it has tokens.
 
 NULL addresses and addresses without `://` have an empty host and path.
 """
@@ -17,6 +18,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.sizes import sized
+from contrail.workspace import write_stage
+
 # (host and beginning of the path, verdict)
 SITE_RULES = (
     ("com/", "allow"),
@@ -25,10 +29,9 @@ SITE_RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-# A mined rule needs this share of the labelled addresses, and this share of those it fits blocked.
-MIN_SUPPORT = 0.002
+# A mined rule needs this share of the labelled addresses that it fits blocked ...
 MIN_CONFIDENCE = 0.5
-# ... and at least this many labelled addresses, so that a small table yields no chance rules.
+# ... and this many blocked ones, however many labels there are.
 MIN_EXAMPLES = 20
 BLOCKED = "label=block"
 
@@ -63,45 +66,44 @@ def url_tokens() -> Column:
 
 
 def mine_block_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
-) -> list[tuple[str, ...]]:
-    """Token combinations that mark blocked addresses.
+    labelled: DataFrame, min_examples: int = MIN_EXAMPLES, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Token combinations that mark blocked addresses: rule, token, and size, the rule's number of tokens.
 
-    `labelled` has host, path and blocked (boolean). The number of rules is
-    bounded by `min_support`, not by the size of the table. A combination is
-    left out if fewer of its tokens already make a rule.
+    `labelled` has host, path and blocked (boolean). Tokens that make a rule by
+    themselves are in no longer rule.
     """
-    baskets = labelled.where("blocked IS NOT NULL").select(
-        F.when(F.col("blocked"), F.array_append(url_tokens(), F.lit(BLOCKED))).otherwise(url_tokens()).alias("items")
+    # The ids must stay the same when a task is repeated, so they are stored.
+    baskets, _ = write_stage(
+        labelled.where("blocked IS NOT NULL").select(F.monotonically_increasing_id().alias("id"), "blocked", url_tokens().alias("token")),
+        "labelled-addresses",
+    )
+    tokens = baskets.withColumn("token", F.explode("token"))
+    counts = tokens.groupBy("token").agg(F.count_if("blocked").alias("bad"), F.count("*").alias("n"))
+    # Rarer tokens can be in no rule.
+    known, _ = write_stage(
+        counts.where(F.col("bad") >= min_examples).select("token", (F.col("bad") >= min_confidence * F.col("n")).alias("alone")),
+        "address-tokens",
+    )
+    single = known.where("alone").select(F.col("token").alias("rule"), "token", F.lit(1).alias("size"))
+
+    rest = tokens.join(sized(known.where("NOT alone").select("token")), "token").groupBy("id", "blocked").agg(
+        F.collect_list("token").alias("items")
+    )
+    several, _ = write_stage(
+        rest.where(F.size("items") > 1).select(F.when(F.col("blocked"), F.array_append("items", F.lit(BLOCKED))).otherwise(F.col("items")).alias("items")),
+        "address-baskets",
     )
-    labels = baskets.count()
-    if labels < MIN_EXAMPLES:
-        return []
-    support = max(min_support, MIN_EXAMPLES / labels)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent")[0] == BLOCKED).select("antecedent").collect()
-    rules: list[tuple[str, ...]] = []
-    for tokens in sorted((tuple(sorted(r[0])) for r in found), key=lambda t: (len(t), t)):
-        if not any(set(shorter) <= set(tokens) for shorter in rules):
-            rules.append(tokens)
-    return rules
-
-
-def holds_any(rules: list[tuple[str, ...]], tokens: Column) -> Column:
-    """Whether all tokens of some rule are among an address's tokens."""
-    if not rules:
-        return F.lit(False)
-    index: dict[str, list[int]] = {}
-    for number, rule in enumerate(rules):
-        for token in rule:
-            index.setdefault(token, []).append(number)
-    entries = [x for t, numbers in index.items() for x in (F.lit(t), F.array(*map(F.lit, numbers)))]
-    by_token, needed = F.create_map(*entries), F.array(*[F.lit(len(rule)) for rule in rules])
-    reached = F.flatten(F.filter(F.transform(tokens, lambda t: F.try_element_at(by_token, t)), lambda x: x.isNotNull()))
-    return F.exists(
-        F.array_distinct(reached),
-        lambda rule: F.size(F.filter(reached, lambda x: x == rule)) == F.get(needed, rule),
+    total = several.count()
+    if total < min_examples:
+        return single
+    # Half an example less, so that rounding never asks for one more.
+    model = FPGrowth(itemsCol="items", minSupport=(min_examples - 0.5) / total, minConfidence=min_confidence).fit(several)
+    found = model.associationRules.where((F.col("consequent")[0] == BLOCKED) & (F.size("antecedent") > 1))
+    combined = found.select(F.array_sort("antecedent").alias("tokens")).select(
+        F.array_join("tokens", " ").alias("rule"), F.explode("tokens").alias("token"), F.size("tokens").alias("size")
     )
+    return single.union(combined)
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules=SITE_RULES, url: str = "url") -> DataFrame:
@@ -109,8 +111,18 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules=SITE_RULES, url: str
 
     `labelled` has an address column of the same name and blocked (boolean).
     """
-    mined = mine_block_rules(with_host_and_path(labelled, url))
+    rules_by_token, _ = write_stage(mine_block_rules(with_host_and_path(labelled, url)), "address-rules")
     said = F.create_map(*[F.lit(x) for rule in rules for x in rule])
     judged = with_host_and_path(pages, url).withColumn("rule", fixed_rule(rules))
-    otherwise = F.when(holds_any(mined, url_tokens()), "block").otherwise("allow")
-    return judged.withColumn("verdict", F.coalesce(F.try_element_at(said, F.col("rule")), otherwise))
+    decided = F.try_element_at(said, F.col("rule"))
+    if rules_by_token.isEmpty():
+        return judged.withColumn("verdict", F.coalesce(decided, F.lit("allow")))
+    open_ones = judged.where("rule IS NULL").select("host", "path").distinct()
+    reached = open_ones.withColumn("token", F.explode(url_tokens())).join(
+        sized(rules_by_token.withColumnRenamed("rule", "mined")), "token"
+    )
+    held = reached.groupBy("host", "path", "mined").agg(F.count("*").alias("n"), F.first("size").alias("size")).where("n = size")
+    blocked, _ = write_stage(held.select("host", "path", F.lit("block").alias("mined")).distinct(), "blocked-addresses")
+    return judged.join(sized(blocked), ["host", "path"], "left").withColumn(
+        "verdict", F.coalesce(decided, "mined", F.lit("allow"))
+    ).select(*judged.columns, "verdict")

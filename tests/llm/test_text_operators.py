@@ -224,6 +224,17 @@ def test_url_rules_are_mined_from_labels(spark):
     assert verdicts == {"http://new.org/win/now": "block", "http://new.org/win/a": "allow", "http://new.org/news": "allow"}
 
 
+def test_url_rules_need_no_share_of_the_labels(spark):
+    labelled = spark.range(40_000).select(
+        F.when(F.col("id") < 30, F.format_string("http://casino.org/%d", "id"))
+        .otherwise(F.format_string("http://site%d.org/news", "id")).alias("url"),
+        (F.col("id") < 30).alias("blocked"),
+    )
+    pages = spark.createDataFrame([("http://casino.org/99",), ("http://casino.org/99?a",), ("http://new.org/news",)], "url string")
+    verdicts = {r["url"]: r["verdict"] for r in url_rules.judge_urls(pages, labelled).collect()}
+    assert verdicts == {"http://casino.org/99": "block", "http://casino.org/99?a": "block", "http://new.org/news": "allow"}
+
+
 def test_benchmark_items_are_found_verbatim_and_reworded(spark):
     item = "The farmer Thomas sold 12 apples and 30 pears to a shop, then he bought 12 more apples for 5 dollars each."
     other = "However the old river bends twice before it reaches the quiet village under the green hills."
