@@ -39,6 +39,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
+# Characters of an IBAN by country.
+_IBAN_LENGTHS = {
+    entry[:2]: int(entry[2:])
+    for entry in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+        "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+        "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+        "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+    ).split()
+}
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -85,10 +95,28 @@ def _numbers(text: str):
                 yield "phone", offset + m.start(), offset + m.end()
 
 
+def _account(groups: str) -> str | None:
+    """The IBAN that a span begins with: words or numbers after a spaced one look like more groups of it."""
+    length = _IBAN_LENGTHS.get(groups[:2])
+    spans = [groups]
+    while " " in spans[-1]:
+        spans.append(spans[-1].rpartition(" ")[0])
+    for span in spans:
+        size = len(span.replace(" ", ""))
+        if (size == length or length is None and size >= min(_IBAN_LENGTHS.values())) and mod_97(span):
+            return span
+    return groups if mod_97(groups) else None
+
+
 def _accounts(text: str):
-    for m in _IBAN.finditer(text):
-        if not text[m.start() - 1 : m.start()].isalnum() and mod_97(m.group()):
-            yield "iban", m.start(), m.end()
+    m = _IBAN.search(text)
+    while m:
+        start = m.start()
+        account = None if text[start - 1 : start].isalnum() else _account(m.group())
+        if account:
+            yield "iban", start, start + len(account)
+        # What only looked like a part of this span can begin an account of its own.
+        m = _IBAN.search(text, start + len(account or m.group()[:2]))
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:

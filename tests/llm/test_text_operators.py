@@ -198,6 +198,16 @@ def test_personal_data_validators_context_and_long_texts(spark):
     assert docs.select(F.size(personal_data.personal_data(F.col("text"))).alias("n")).where("n < 0").count() == 0
 
 
+def test_accounts_end_where_their_country_ends_them():
+    # Example account numbers from public documentation.
+    accounts = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"]
+    for account in accounts:
+        for after in ("", " BIC: X", " CODE 12", " 42", " AB 1234 5678", f" {accounts[1]}", f" {accounts[3]}."):
+            text = f"Pay to {account}{after}"
+            found = [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"]
+            assert found == [account, *(x for x in accounts if x in after)], text
+
+
 def test_url_host_path_and_longest_rule(spark):
     urls = {
         None: ("", "", None), "no address": ("", "", None), "http://": ("", "", None),
