@@ -2,12 +2,11 @@
 
 Texts are cut where a rolling hash of the last characters has a fixed
 pattern, so the same passage is cut alike in every document that holds it,
-wherever it stands. Each distinct chunk is encoded once per task. The tokens
-next to a cut may differ from those of the whole text; they are encoded again
-with the text on the other side, out to the nearest places where both
-encodings must agree: a single space between two visible characters, where
-the tokenizer's word pattern always starts a new word. What remains is
-exactly the encoding of the whole text.
+wherever it stands. Each distinct chunk is encoded once per task. A cut could
+split a word, so the text around it is a piece of its own, out to the nearest
+places where pieces can be joined: a single space between two visible
+characters, where the tokenizer's word pattern always starts a new word. The
+pieces together give exactly the encoding of the whole text.
 
 NULL and empty texts have no tokens. Ids are kept as consecutive
 little-endian unsigned 32-bit integers.
