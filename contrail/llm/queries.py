@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (
+    collocations,
     conversations,
     decontamination,
     exact_duplicates,
@@ -15,8 +16,10 @@ from contrail.llm import (
     main_text,
     personal_data,
     quality,
+    shards,
     tokens,
     url_rules,
+    whitening,
 )
 from contrail.sources.tables import read_table
 
@@ -142,3 +145,33 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", main_text.main_text(model, F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the four strongest directions, a row for each."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    whitened, model = whitening.whiten_vectors(vectors)
+    explained = (model.variances / model.total_variance if model.total_variance else model.variances).tolist()
+    return whitened.select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened",
+        F.array(*map(F.lit, explained))[F.col("place")].cast("double").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best two thousand phrases of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot in a random order, in shards of equal row counts."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return shards.shuffle_into_shards(docs).select(
+        "doc_id", shards.text_size(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
