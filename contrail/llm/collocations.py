@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.words import find_words, mix, text_lists, text_slices, windows
+from contrail.llm.words import batch_parts, find_words, mix, text_lists, text_slices, windows
 from contrail.workspace import write_stage
 
 SUPPORT = 30
@@ -36,17 +36,26 @@ SHARDS = 4
 MAP_BITS = 1 << 27
 # Texts that a task holds as strings.
 HELD_TEXTS = 1_000
+# Texts whose phrases are counted together before they leave a task.
+COUNTED_TEXTS = 4_000
 
 _PIECE_END = np.zeros(256, dtype=bool)
 _PIECE_END[[*b".,;:!?\n\x0b\x0c\r"]] = True
 _GAP = _PIECE_END.copy()
 _GAP[[*b" \t"]] = True
+# A phrase in some texts: its hash and count, and where it stands first.
+_SEEN = np.dtype([
+    ("hash", "u8"), ("n", "i8"), ("slice", "i4"), ("start", "i4"), ("end", "i4"), ("text", "i4"), ("words", "i1"),
+])
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 @dataclass
 class _Slice:
-    """Words of some texts: the texts' bytes, and for each word its place, hash, piece and text."""
+    """Words of some texts: the texts' bytes, and for each word its place, hash, piece and text.
+
+    `seeds` has the language hash of each text of the batch.
+    """
 
     data: bytes
     starts: np.ndarray
@@ -54,6 +63,7 @@ class _Slice:
     hashes: np.ndarray
     piece: np.ndarray
     text: np.ndarray
+    seeds: np.ndarray
 
     def runs(self, width: int, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of phrases in one piece, of which both shorter parts may be frequent, and their first words."""
@@ -81,7 +91,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[_Slice]:
             data, starts, ends, hashes, last = find_words([part + b"." for part in parts], _GAP)
             text = done + np.repeat(np.arange(len(parts)), np.diff(last, prepend=0))
             piece = np.cumsum(_PIECE_END[data])[starts]
-            yield _Slice(data.tobytes().translate(_LOWER), starts, ends, mix(hashes ^ seeds[text]), piece, text)
+            yield _Slice(data.tobytes().translate(_LOWER), starts, ends, mix(hashes ^ seeds[text]), piece, text, seeds)
             done += len(parts)
 
 
@@ -108,11 +118,18 @@ def _mark(candidates: np.ndarray, hashes: DataFrame) -> np.ndarray:
     return marked
 
 
+def _seen(hashes: np.ndarray, *columns) -> np.ndarray:
+    rows = np.empty(len(hashes), _SEEN)
+    for name, column in zip(_SEEN.names, (hashes, *columns)):
+        rows[name] = column
+    return rows
+
+
 def _count_exactly(texts: DataFrame, candidates) -> DataFrame:
     """Occurrences of candidate phrases (lang, phrase, words, n); words is 0 for those of all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batch_parts(batches, COUNTED_TEXTS):
             slices, found = [], []
             for part in _slices(batch):
                 for width in range(1, LONGEST + 1):
@@ -120,26 +137,24 @@ def _count_exactly(texts: DataFrame, candidates) -> DataFrame:
                     if width < LONGEST:
                         marked = _marked(hashes, candidates.value)
                         hashes, first = hashes[marked], first[marked]
-                    _, at, n = np.unique(hashes, return_index=True, return_counts=True)
+                    hashes, at, n = np.unique(hashes, return_index=True, return_counts=True)
                     first = first[at]
-                    found.append(np.column_stack([
-                        hashes[at].view(np.int64), n, np.full(len(n), len(slices)), part.starts[first],
-                        part.ends[first + width - 1], part.text[first], np.full(len(n), width),
-                    ]))
-                slices.append(part.data)
+                    ends = part.ends[first + width - 1]
+                    found.append(_seen(hashes, n, len(slices), part.starts[first], ends, part.text[first], width))
                 of_text, n = np.unique(part.text, return_counts=True)
-                none = np.zeros(len(n), dtype=np.int64)
-                found.append(np.column_stack([-1 - of_text, n, none, none, none, of_text, none]))
-            if not found:
-                continue
-            rows = np.concatenate(found)
-            _, at, same = np.unique(rows[:, [0, 6]], axis=0, return_index=True, return_inverse=True)
-            n = np.bincount(same.ravel(), weights=rows[:, 1]).astype(np.int64)
-            phrases = [b" ".join(slices[s][a:b].split()) for s, a, b in rows[at, 2:5].tolist()]
+                # All words of a language count under the empty phrase.
+                found.append(_seen(part.seeds[of_text], n, len(slices), 0, 0, of_text, 0))
+                slices.append(part.data)
+            rows = np.concatenate([*found, np.empty(0, _SEEN)])
+            _, at, same = np.unique(rows["hash"], return_index=True, return_inverse=True)
+            n = np.bincount(same, weights=rows["n"], minlength=len(at)).astype(np.int64)
+            rows = rows[at]
+            places = zip(rows["slice"].tolist(), rows["start"].tolist(), rows["end"].tolist())
+            phrases = [b" ".join(slices[s][a:b].split()) for s, a, b in places]
             yield pa.record_batch({
-                "lang": batch.column("lang").take(pa.array(rows[at, 5])),
+                "lang": batch.column("lang").take(pa.array(rows["text"])),
                 "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                "words": pa.array(rows[at, 6], pa.int32()), "n": pa.array(n),
+                "words": pa.array(rows["words"].astype(np.int32)), "n": pa.array(n),
             })
 
     counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
