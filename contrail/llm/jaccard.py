@@ -1,10 +1,12 @@
 """Documents linked by the Jaccard similarity of their word shingles, with no link missed.
 
 The join follows a token-group matrix. Documents with equal shingles count as
-one. Similar ones, which mostly share a marking shingle, form groups, and each
-group stands in the matrix under shingles of its documents. A document
-is sent to a group, and compared there, only if the two share a shingle that
-similar documents must share:
+one. Similar ones mostly share a marking shingle; these form groups, which are
+compared first. Documents found similar there, or compared without a link,
+form a crowd: nobody in it needs to meet another member again. Crowds stand in
+the matrix under the shingles of their documents, once for each shingle
+however many copies hold it, and a document is sent to a crowd, and compared
+there, only if the two share a shingle that similar documents must share:
 
 * Two sets with similarity t or more share one of any (1 - t) n + 1 of their n
   shingles, if both choose in the same order. Only these enter the matrix, and
@@ -12,8 +14,11 @@ similar documents must share:
 * The order puts the most frequent shingles of the corpus last, so a passage
   that many documents share does not bring them together. Any order gives the
   same links; this one only saves work.
-* In the group, a document's overlap with the union of all shingles there
-  bounds what it can share with a single one. Too small a bound ends the visit.
+* Documents first visit the one crowd that most of their shingles point to,
+  and only then all others that are left. A family of near copies is one
+  crowd by then, so the rows of the last join do not grow with its square.
+* When a group is opened, a document's overlap with the union of all others
+  there bounds what it can share with a single one. Too small a bound ends the visit.
 
 Groups yield the links that connect their documents, not every pair.
 """
@@ -25,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.sizes import sized
@@ -132,32 +137,55 @@ def _grouped(described: DataFrame) -> DataFrame:
     return distinct.join(sized(shared), "mark", "left").select("id", "n", "chosen", "rare", group.alias("group"))
 
 
-def _visits(grouped: DataFrame) -> DataFrame:
-    """Documents (id) and other groups that may hold a similar one, no larger than they are."""
-    entries = grouped.select("id", "n", "rare", "group", F.posexplode("chosen").alias("place", "shingle"))
-    fits = f"x.group != y.group AND (x.n > y.low OR x.n = y.low AND x.group > y.group) AND 100 * y.high >= {PERCENT} * x.n"
-    shared = None
-    for rare in (True, False):
-        side = entries.where("place < rare" if rare else "place >= rare").select("shingle", "id", "n", "group")
-        if rare:
-            # Both sides are the same table, which Spark shuffles once.
-            pairs = side.alias("x").join(side.alias("y"), "shingle").where(fits.replace("y.low", "y.n").replace("y.high", "y.n"))
-            low = F.col("y.n")
-        else:
-            # A frequent shingle stands in the matrix once for each group.
-            groups = side.groupBy("shingle", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-            pairs = side.alias("x").join(groups.alias("y"), "shingle").where(fits)
-            low = F.col("y.low")
-        found = pairs.select("x.id", "x.n", F.col("y.group").alias("group"), low.alias("low"))
-        shared = found if shared is None else shared.union(found)
+def _disputed(entries: DataFrame) -> DataFrame:
+    """The rows of shingles that several clusters hold; a shingle may be held by a large part of all documents."""
+    clusters = entries.groupBy("shingle").agg(F.min("cluster").alias("first"), F.max("cluster").alias("last"))
+    return entries.join(sized(clusters.where("first != last").select("shingle")), "shingle")
+
+
+def _contested(entries: DataFrame) -> DataFrame:
+    """The (shingle, document) rows of shingles that several clusters hold, from all chosen ones."""
+    by_shingle = Window.partitionBy("shingle")
+    columns = ["shingle", "id", "n", "cluster", "size"]
+    # Most shingles are rare and of one document: one shuffle tells which.
+    mixed = entries.where("place < rare").select(
+        *columns, F.min("cluster").over(by_shingle).alias("first"), F.max("cluster").over(by_shingle).alias("last")
+    )
+    return mixed.where("first != last").select(columns).union(_disputed(entries.where("place >= rare").select(columns)))
+
+
+def _nearest(contested: DataFrame) -> DataFrame:
+    """For each document the one cluster, no smaller than its own, that is most often the largest to hold its shingles."""
+    largest = contested.groupBy("shingle").agg(F.max(F.struct("size", "cluster")).alias("host"))
+    return (
+        contested.join(largest, "shingle").where("host.cluster != cluster")
+        .groupBy("id", "host").agg(F.count(F.lit(1)).alias("shared"))
+        .groupBy("id").agg(F.max_by("host", F.struct("shared", "host")).alias("host"))
+        .select("id", "host.cluster", "host.size")
+    )
+
+
+def _sharing(contested: DataFrame) -> DataFrame:
+    """Documents (x) and clusters (y), no smaller than their own, that share a shingle: a row for each."""
+    holders = contested.groupBy("shingle", "cluster", "size").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    return contested.alias("x").join(holders.alias("y"), "shingle").where(
+        "x.cluster != y.cluster AND (x.size < y.size OR x.size = y.size AND x.cluster > y.cluster) "
+        f"AND 100 * y.high >= {PERCENT} * x.n AND 100 * x.n >= {PERCENT} * y.low"
+    )
+
+
+def _visits(contested: DataFrame) -> DataFrame:
+    """Documents (id) and clusters, no smaller than their own, that may hold a similar one."""
     # All shingles that a pair shares among the chosen ones are counted here. The others are at most
     # the larger set's rest, and together they must reach t / (1 + t) of both sizes.
     smallest = f"GREATEST(low, CEIL({PERCENT} * n / 100))"
+    largest = f"GREATEST(n, LEAST(high, FLOOR(100 * n / {PERCENT})))"
     needed = f"CEIL({PERCENT} * (n + {smallest}) / {100 + PERCENT})"
-    rest = f"CEIL({PERCENT} * n / 100) - 1"
+    rest = f"CEIL({PERCENT} * {largest} / 100) - 1"
     return (
-        shared.groupBy("id", "n", "group").agg(F.count(F.lit(1)).alias("shared"), F.min("low").alias("low"))
-        .where(f"shared + {rest} >= {needed}").select("id", "group")
+        _sharing(contested).groupBy("x.id", "x.n", "y.cluster", F.col("y.size").alias("size"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .where(f"shared + {rest} >= {needed}").select("id", "cluster", "size")
     )
 
 
@@ -176,10 +204,8 @@ def _links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], among_me
     size = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), size)
     union, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    in_group = np.zeros(len(union), dtype=bool)
-    in_group[column[member[owner]]] = True
-    bound = np.bincount(owner, weights=in_group[column], minlength=len(sets))
-    stay = member | (100 * bound >= PERCENT * size)
+    bound = np.bincount(owner, weights=holders[column] > 1, minlength=len(sets))
+    stay = 100 * bound >= PERCENT * size
     # Only shingles that two of the remaining documents hold can be shared.
     counted = stay[owner] & (holders[column] > 1)
     _, column = np.unique(column[counted], return_inverse=True)
@@ -195,7 +221,7 @@ def _links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], among_me
     np.fill_diagonal(similar, True)
     smallest = ids.copy()
     while True:
-        reached = np.where(similar, smallest[None, :], np.iinfo(np.int64).max).min(axis=1)
+        reached = np.where(similar, smallest[None, :], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
         if (reached == smallest).all():
             break
         smallest = reached
@@ -203,23 +229,67 @@ def _links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], among_me
     return ids[linked], smallest[linked]
 
 
-def _open_groups(visits: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare(docs: DataFrame, places: DataFrame, among_members: bool) -> DataFrame:
     """Links (id, other) between the documents of each group and those that visit it.
 
-    `visits` has id, group and part; `sets` has id, group and shingles.
+    `places` has group, part, id and member. Without `among_members`, only
+    links with a visitor count.
     """
 
-    def open_group(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        member = frame["member"].to_numpy()
+    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_parts(batches, DESCRIBED_DOCUMENTS):
+            packed = pa.array([s.astype("<u8").tobytes() for s in _sets(batch.column("text"))], pa.binary())
+            yield pa.record_batch({"id": batch.column("id"), "shingles": packed})
+
+    def open_group(frame: pd.DataFrame) -> pd.DataFrame:
         found = [np.frombuffer(s, dtype="<u8") for s in frame["shingles"]]
-        ids, others = _links(frame["id"].to_numpy(), member, found, key[1] == 0)
+        ids, others = _links(frame["id"].to_numpy(), frame["member"].to_numpy(), found, among_members)
         return pd.DataFrame({"id": ids, "other": others})
 
-    crowd = sets.groupBy("group").count().where("count > 1").select("group", F.lit(0).cast("long").alias("part"))
-    parts = visits.select("group", "part").union(crowd).distinct()
-    members = sets.join(sized(parts), "group").select("group", "part", "id", "shingles", F.lit(True).alias("member"))
-    visitors = sets.select("id", "shingles").join(sized(visits), "id").select("group", "part", "id", "shingles", F.lit(False).alias("member"))
-    return members.union(visitors).groupBy("group", "part").applyInPandas(open_group, "id long, other long")
+    compared = docs.join(sized(places.select("id").distinct()), "id", "left_semi")
+    sets = compared.mapInArrow(collect_sets, "id long, shingles binary")
+    rows = places.join(sets, "id").select("group", "part", "id", "member", "shingles")
+    return rows.groupBy("group", "part").applyInPandas(open_group, "id long, other long")
+
+
+def _crowds(linked: DataFrame, met: DataFrame) -> DataFrame:
+    """Documents that need no comparison among each other, by the smallest id of each crowd: id, cluster, size.
+
+    `linked` has documents with the smallest id that they are linked to,
+    `met` those compared in one group. Documents without links that met form
+    crowds too.
+    """
+    alone = met.join(linked, "id", "left_anti")
+    crowds = linked.union(alone.join(alone.groupBy("group").agg(F.min("id").alias("cluster")), "group").select("id", "cluster"))
+    sizes = crowds.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return crowds.join(sizes, "cluster").select("id", "cluster", "size")
+
+
+def _clustered(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The rows with the cluster of their id; a document without company is its own."""
+    found = rows.join(sized(crowds), "id", "left")
+    return found.withColumns({"cluster": F.coalesce("cluster", "id"), "size": F.coalesce("size", F.lit(1))})
+
+
+def _dealt(visits: DataFrame) -> DataFrame:
+    """The visits with the part in which so many visitors of a cluster meet."""
+    parts = F.ceil(F.count(F.lit(1)) / VISITORS).alias("parts")
+    return visits.join(sized(visits.groupBy("cluster").agg(parts)), "cluster").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+
+
+def _meetings(visits: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Groups in which visitors meet each other and, in turn, all documents of the cluster they visit."""
+    visited = visits.select("cluster", "size", "parts").distinct()
+    shares = F.ceil(F.col("size") / GROUP_DOCUMENTS)
+    hosts = crowds.join(sized(visited.where("size > 1").drop("size")), "cluster").select("id", "cluster", "size", "parts")
+    hosts = hosts.union(visited.where("size = 1").select(F.col("cluster").alias("id"), "cluster", "size", "parts")).select(
+        "cluster", F.pmod(F.xxhash64("id"), shares).alias("share"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "id",
+        F.lit(True).alias("member"),
+    )
+    visitors = visits.select(
+        "cluster", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), "part", "id", F.lit(False).alias("member")
+    )
+    return hosts.union(visitors).select(F.xxhash64("cluster", "share").alias("group"), "part", "id", "member")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -232,31 +302,33 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     id with the same shingles, or NULL.
     """
     described, _ = write_stage(_described(docs, key, text), "shingle-sets")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     grouped = _grouped(described)
-    visits, visits_folder = write_stage(_visits(grouped), "group-visits")
-    crowded = visits.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / VISITORS).alias("parts")).where("parts > 1")
-    dealt = visits.join(sized(crowded), "group", "left").select(
-        "id", "group", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).alias("part")
-    )
-    places = grouped.select("id", "group")
-    opened = visits.select("group").union(places.groupBy("group").count().where("count > 1").select("group")).distinct()
-    compared = places.join(sized(opened), "group").select("id", "group").union(
-        places.join(sized(visits.select("id").distinct()), "id").select("id", "group")
-    ).distinct()
-    compared, compared_folder = write_stage(compared, "compared-documents")
-
-    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_parts(batches, DESCRIBED_DOCUMENTS):
-            packed = pa.array([s.astype("<u8").tobytes() for s in _sets(batch.column("text"))], pa.binary())
-            yield pa.record_batch({"id": batch.column("id"), "group": batch.column("group"), "shingles": packed})
-
-    sets = (
-        docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(sized(compared), "id")
-        .select("id", "group", "text").mapInArrow(collect_sets, "id long, group long, shingles binary")
-    )
-    sets, sets_folder = write_stage(sets, "compared-sets")
-    components, _ = write_stage(connected_components(_open_groups(dealt, sets)), "components")
-    for folder in (visits_folder, compared_folder, sets_folder):
+    crowded = grouped.groupBy("group").count().where("count > 1").select("group")
+    members = grouped.join(sized(crowded), "group").select("group", F.lit(0).alias("part"), "id", F.lit(True).alias("member"))
+    folders = []
+
+    def kept(frame: DataFrame, purpose: str) -> DataFrame:
+        frame, folder = write_stage(frame, purpose)
+        folders.append(folder)
+        return frame
+
+    links = kept(_compare(texts, members, True), "links")
+    met = members.select("id", "group")
+    crowds = kept(_crowds(links.union(links.select("other", "other")).distinct().toDF("id", "cluster"), met), "crowds")
+    entries = _clustered(grouped, crowds).select("id", "n", "rare", "cluster", "size", F.posexplode("chosen").alias("place", "shingle"))
+    contested = kept(_contested(entries), "contested-shingles")
+    # Each document first meets one cluster. Whom it is linked to or meets there needs no further comparison.
+    visits = kept(_dealt(_nearest(contested)), "visits")
+    links = links.union(kept(_compare(texts, _meetings(visits, crowds), False), "links"))
+    links = kept(connected_components(links), "components")
+    met = visits.select("id", F.xxhash64("cluster", "part").alias("group"))
+    crowds = kept(_crowds(links.toDF("id", "cluster"), met), "crowds")
+    contested = kept(_disputed(_clustered(contested.drop("cluster", "size"), crowds)), "contested-shingles")
+    visits = kept(_dealt(_visits(contested)), "visits")
+    links = links.union(kept(_compare(texts, _meetings(visits, crowds), False), "links"))
+    components, _ = write_stage(connected_components(links), "components")
+    for folder in folders:
         drop_stage(docs.sparkSession, folder)
 
     # A further join key makes Spark shuffle both sides for the join, so it can split a hot set.

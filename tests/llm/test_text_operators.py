@@ -133,12 +133,12 @@ def brute_components(texts: list[str | None]) -> dict[int, tuple[int, int]]:
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         sets.append({tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
-    parent = list(range(len(sets)))
-    for _ in sets:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 75 * len(x | y):
-                    parent[a] = parent[b] = min(parent[a], parent[b])
+    links = [(a, b) for b, y in enumerate(sets) for a, x in enumerate(sets[:b]) if x and y and 100 * len(x & y) >= 75 * len(x | y)]
+    parent, seen = list(range(len(sets))), None
+    while parent != seen:
+        seen = list(parent)
+        for a, b in links:
+            parent[a] = parent[b] = min(parent[a], parent[b])
     return {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
@@ -162,6 +162,25 @@ def test_similar_documents_lose_no_link(spark, monkeypatch, group_size):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_components(texts)
 
 
+def test_rows_joined_grow_in_line_with_a_family_of_near_copies(spark, monkeypatch):
+    rng = random.Random(9)
+    first = prose(rng, 150).split()
+    joined = []
+    shared = jaccard._sharing
+    monkeypatch.setattr(jaccard, "_sharing", lambda rows: [joined.append(shared(rows).count()), shared(rows)][1])
+    for copies in (150, 600):
+        texts = []
+        for _ in range(copies):
+            words = list(first)
+            for place in rng.sample(range(150), rng.randint(1, 4)):
+                words[place] = prose(rng, 1)
+            texts.append(" ".join(words))
+        docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+        got = {row["doc_id"]: row["component_id"] for row in jaccard.similar_documents(docs).collect()}
+        assert got == {i: component for i, (_, component) in brute_components(texts).items()}
+    assert joined[1] <= 6 * max(joined[0], copies)
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], DOCS)).count() == 0
 
