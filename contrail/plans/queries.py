@@ -10,22 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import (
+    bookings,
     cleaning,
+    contacts,
     cotravel,
     flyers,
     graph,
     journeys,
     monthly,
+    passenger_list,
     prediction,
     quality,
     routes,
     sketches,
 )
-from contrail.plans import reports
+from contrail.plans import daily, reports
 from contrail.sinks.csv_report import report_lines, write_report
 from contrail.sources import landing
 from contrail.workspace import fresh_folder
-from contrail.sources.tables import read_landing_lines, read_legs, read_passengers
+from contrail.sources.tables import read_landing_lines, read_legs, read_passengers, read_table
 
 
 def flights_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,3 +257,26 @@ def late_legs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger IDs spelled more than one way, grouped by canonical ID."""
     return cleaning.passenger_id_variants(read_legs(spark, data_dir), read_passengers(spark, data_dir))
+
+
+def daily_landing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the landed folders day by day and keep the four reports current."""
+    return daily.run_daily_reports(read_landing_lines(spark, data_dir), fresh_folder(spark, "daily-reports"))
+
+
+def contact_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who could have caught an infection from passenger 2, directly or through others."""
+    return contacts.trace_contacts(read_legs(spark, data_dir), "2")
+
+
+def passenger_list_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the passenger list up to date from the landed passenger files."""
+    landed = landing.landed_passengers(read_landing_lines(spark, data_dir))
+    return passenger_list.write_updated_passengers(
+        read_passengers(spark, data_dir), landed, fresh_folder(spark, "passenger-list")
+    )
+
+
+def booking_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's stops under each booking reference."""
+    return bookings.booking_journeys(read_legs(spark, data_dir), read_table(spark, data_dir, "leg_bookings"))

@@ -62,7 +62,19 @@ def write_stage(frame: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     return spark.read.schema(frame.schema).parquet(path), path
 
 
-def drop_stage(spark: SparkSession, path: str) -> None:
-    """Remove a folder that `write_stage` made in this run."""
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that a path names, and the path as its object."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def drop_stage(spark: SparkSession, path: str) -> None:
+    """Remove a folder that was made in this run, such as one of `write_stage`."""
+    fs, target = file_system(spark, path)
+    fs.delete(target, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    fs, target = file_system(spark, path)
+    return fs.exists(target)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("legs", "passengers", "landing_lines")
+TABLES = ("legs", "passengers", "landing_lines", "leg_bookings")
 
 
 def duckdb_rows(sql: str, data_dir: str):
