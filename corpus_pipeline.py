@@ -18,7 +18,7 @@ from contrail.llm.jaccard import similar_documents
 from contrail.llm.quality import quality_score
 from contrail.llm.sizes import without
 from contrail.sources.tables import read_table
-from contrail.workspace import write_stage
+from contrail.workspace import drop_stage, write_stage
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """All stages over the documents of a data folder.
+
+    Only the last stage's rows stay in the shared folder. Documents with a NULL
+    or empty text, and an empty table, pass through like any others.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs, _ = write_stage(stage(spark, docs, sf_dir), "corpus")
+        docs, next_folder = write_stage(stage(spark, docs, sf_dir), "corpus")
+        if folder:
+            drop_stage(spark, folder)
+        folder = next_folder
     return docs
