@@ -44,6 +44,8 @@ PERCENT = 75
 GROUP_DOCUMENTS = 512
 # Documents that visit a group in one task.
 VISITORS = 512
+# A document visits its nearest cluster first if at least one in so many of its shingles is chosen and shared.
+LIKELY_PART = 16
 # Shingles counted as frequent: in so many texts of a batch, the first so many of the corpus.
 FREQUENT_IN_BATCH = 4
 FREQUENT_SHINGLES = 200_000
@@ -155,11 +157,15 @@ def _contested(entries: DataFrame) -> DataFrame:
 
 
 def _nearest(contested: DataFrame) -> DataFrame:
-    """For each document the one cluster, no smaller than its own, that is most often the largest to hold its shingles."""
+    """For each document the one cluster, no smaller than its own, that is most often the largest to hold its shingles.
+
+    Documents that share too little with it to be probably similar visit none
+    here. If they are similar after all, `_visits` finds it.
+    """
     largest = contested.groupBy("shingle").agg(F.max(F.struct("size", "cluster")).alias("host"))
     return (
         contested.join(largest, "shingle").where("host.cluster != cluster")
-        .groupBy("id", "host").agg(F.count(F.lit(1)).alias("shared"))
+        .groupBy("id", "n", "host").agg(F.count(F.lit(1)).alias("shared")).where(f"{LIKELY_PART} * shared >= n")
         .groupBy("id").agg(F.max_by("host", F.struct("shared", "host")).alias("host"))
         .select("id", "host.cluster", "host.size")
     )
