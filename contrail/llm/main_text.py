@@ -19,7 +19,8 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -53,7 +54,7 @@ SURROUNDING_WORDS = frozenset(
 )
 TEXT_WORDS = frozenset("article main content post entry story body text prose blog page news".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_CUT_OFF_TAG = re.compile(r"<[/!?A-Za-z][^<>]*\Z")
+_TAG_START = re.compile(r"<[/!?A-Za-z]")
 
 TRAINING_PAGES = 240
 TREES, DEPTH = 15, 4
@@ -70,6 +71,9 @@ class _Page(HTMLParser):
         self.label: list[bool] = []
         self.pieces: list[tuple[int, str]] = []  # element, text; element -1 ends a block
         self.open: list[int] = []
+        # Depths at which each tag is open, and those of all elements that an implied end tag cannot reach past.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+        self.walls: list[int] = []
         self.add("html", [])
 
     def add(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -82,15 +86,25 @@ class _Page(HTMLParser):
         self.tag.append(tag)
         self.words.append(words)
         self.label.append("data-surrounding" not in named and (parent < 0 or self.label[parent]))
+        self.depths[tag].append(len(self.open))
+        if tag not in INLINE and tag != "p":
+            self.walls.append(len(self.open))
         self.open.append(len(self.tag) - 1)
 
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the last opened element with one of the tags; 0 if there is none below the root."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=0)
+
     def close_to(self, depth: int) -> None:
-        del self.open[depth:]
+        while len(self.open) > depth:
+            self.depths[self.tag[self.open.pop()]].pop()
+        while self.walls[-1] >= depth:
+            self.walls.pop()
 
     def end_head(self) -> None:
         """Close an open head, unless a hidden part of it holds what follows."""
         if len(self.open) > 1 and self.tag[self.open[1]] == "head":
-            if not any(self.tag[i] in ("noscript", "template") for i in self.open[2:]):
+            if not self.innermost(("noscript", "template")):
                 self.pieces.append((-1, ""))
                 self.close_to(1)
 
@@ -103,13 +117,9 @@ class _Page(HTMLParser):
         if block:
             self.pieces.append((-1, ""))
         ends = SELF_CLOSING.get(tag, {"p"} if block else ())
-        for depth in range(len(self.open) - 1, 0, -1):
-            found = self.tag[self.open[depth]]
-            if found in ends:
-                self.close_to(depth)
-                break
-            if found not in INLINE and found != "p":
-                break
+        depth = self.innermost(ends)
+        if depth and depth >= self.walls[-1]:
+            self.close_to(depth)
         if tag == "br":
             self.pieces.append((self.open[-1], " "))
         if tag not in EMPTY:
@@ -121,10 +131,9 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.pieces.append((-1, ""))
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tag[self.open[depth]] == tag:
-                self.close_to(depth)
-                break
+        depth = self.innermost((tag,))
+        if depth:
+            self.close_to(depth)
 
     def handle_data(self, data: str) -> None:
         if self.tag[self.open[-1]] == "head" and data.strip():
@@ -134,7 +143,9 @@ class _Page(HTMLParser):
 
 def _parse(html: str) -> _Page:
     page = _Page()
-    page.feed(_CUT_OFF_TAG.sub("", html))
+    # A tag that begins after the last ">" never ends.
+    cut_off = _TAG_START.search(html, html.rfind(">") + 1)
+    page.feed(html[: cut_off.start()] if cut_off else html)
     page.close()
     return page
 
