@@ -139,8 +139,10 @@ def _windows(
 
 def _agree(matches: Column) -> Column:
     """Whether every value of the item was replaced by one value only."""
-    filled = F.array_distinct(F.flatten(matches["filled"]))
-    return F.size(filled) == F.size(F.array_distinct(filled["was"]))
+    filled = F.flatten(matches["filled"])
+    # Distinct numbers are found by hash, distinct structs by comparing each with all others.
+    pairs = F.transform(filled, lambda x: F.xxhash64(x["was"], x["now"]))
+    return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(filled["was"]))
 
 
 def _has_run(matches: Column) -> Column:
