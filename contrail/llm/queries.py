@@ -108,7 +108,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel |
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data of every document: counts, all spans, and a digest of the basic kinds."""
+    """Personal data of every document: counts, a digest of the basic kinds, and all spans with their scores."""
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
 
@@ -122,7 +122,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, basic),
         F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
-        listed(F.col("found")).alias("spans"),
+        listed(F.col("found")).alias("spans"), F.col("found.score").alias("scores"),
     )
 
 

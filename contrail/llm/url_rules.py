@@ -123,6 +123,5 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules=SITE_RULES, url: str
     )
     held = reached.groupBy("host", "path", "mined").agg(F.count("*").alias("n"), F.first("size").alias("size")).where("n = size")
     blocked, _ = write_stage(held.select("host", "path", F.lit("block").alias("mined")).distinct(), "blocked-addresses")
-    return judged.join(sized(blocked), ["host", "path"], "left").withColumn(
-        "verdict", F.coalesce(decided, "mined", F.lit("allow"))
-    ).select(*judged.columns, "verdict")
+    joined = judged.drop("verdict").alias("page").join(sized(blocked).alias("found"), ["host", "path"], "left")
+    return joined.select("page.*", F.coalesce(decided, "found.mined", F.lit("allow")).alias("verdict"))

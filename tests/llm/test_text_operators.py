@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -204,6 +205,23 @@ def test_personal_data_equals_plain_patterns():
         assert {s[:3] for s in personal_data.find_spans(text) if s[0] in patterns} == expected
 
 
+def test_cards_equal_a_plain_pattern():
+    rng = random.Random(16)
+    cards = 0
+    for _ in range(20_000):
+        # Random digits, made up for the test.
+        text = "".join(rng.choices("0123456789 -.+a", weights=[9] * 10 + [6, 6, 1, 1, 1], k=rng.randrange(15, 60)))
+        expected = []
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+            digits = [int(d) for d in re.sub("[^0-9]", "", m[0])][::-1]
+            total = sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])
+            if 14 <= len(digits) <= 19 and total % 10 == 0:
+                expected.append((m.start(), m.end()))
+        assert [s[1:3] for s in personal_data.find_spans(text) if s[0] == "card"] == expected, text
+        cards += len(expected)
+    assert cards > 100
+
+
 def test_personal_data_validators_context_and_long_texts(spark):
     text = "card 4111 1111 1111 1111, not 4111 1111 1111 1112; IBAN GB82 WEST 1234 5698 7654 32, GB83WEST12345698765432"
     found = personal_data.find_spans(text)
@@ -253,6 +271,20 @@ def test_url_rules_are_mined_from_labels(spark):
     assert verdicts == {"http://new.org/win/now": "block", "http://new.org/win/a": "allow", "http://new.org/news": "allow"}
 
 
+def test_pages_may_have_columns_named_like_the_judgement(spark):
+    labelled = spark.createDataFrame(
+        [(f"http://{name}{i}.org/news", name == "casino") for name in ("casino", "site") for i in range(40)]
+        + [("http://bad.org/win", True)] * 40, "url string, blocked boolean",
+    )
+    clashing = {name: F.lit("own") for name in ("mined", "verdict", "token", "size", "n", "host")}
+    pages = spark.createDataFrame([("http://bad.org/win",), (None,)], "url string").withColumns(clashing)
+    judged = url_rules.judge_urls(pages, labelled)
+    assert sorted(judged.columns) == sorted({*pages.columns, "path", "rule", "verdict"})
+    assert {r["url"]: (r["mined"], r["host"], r["verdict"]) for r in judged.collect()} == {
+        "http://bad.org/win": ("own", "bad.org", "block"), None: ("own", "", "allow"),
+    }
+
+
 def test_url_rules_need_no_share_of_the_labels(spark):
     labelled = spark.range(40_000).select(
         F.when(F.col("id") < 30, F.format_string("http://casino.org/%d", "id"))
@@ -314,6 +346,14 @@ def test_parts_of_long_benchmark_items_and_whole_short_ones_are_found(spark):
     }
 
 
+def test_a_document_may_hold_thousands_of_variants_of_an_item(spark):
+    item = "The farmer Thomas sold 12 apples and 30 pears to a shop, then he bought 12 more apples for 5 dollars each."
+    variants = " ".join(item.replace("30", str(i)).replace("5", str(7 * i)) for i in range(3000))
+    started = time.monotonic()
+    assert leaks(spark, [variants], [item]) == {(0, 0): True}
+    assert time.monotonic() - started < 25
+
+
 def test_fixity_audit_finds_every_damaged_record(spark):
     # Deliberately damaged copies of made-up records.
     rng = random.Random(7)
@@ -345,6 +385,15 @@ def test_main_text_of_known_and_broken_pages(spark):
         assert r["text"] == pages.get(r["html"], ""), r["html"]
 
 
+def test_parsing_time_grows_with_the_page_not_with_its_square():
+    pages = ["<i>" * 300_000, "<a " * 300_000, "<div>" * 200_000 + "</b>" * 200_000, "<b><div>" * 100_000 + "</p>" * 100_000]
+    started = time.monotonic()
+    for html in pages:
+        main_text._parse(html)
+    # Walking all open elements for each tag takes hours here.
+    assert time.monotonic() - started < 60
+
+
 def test_a_head_without_end_tag_hides_no_text():
     def shown(html: str) -> str:
         page = main_text._parse(html)
