@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.words import batch_parts, find_words, text_slices, windows
+from contrail.llm.words import batch_parts, find_words, returning_memory, text_slices, windows
 
 WINDOW_WORDS = 8
 # A window needs this many words that are no placeholders.
@@ -102,6 +102,7 @@ def _windows(
     that fit, the words in its placeholders, and how many windows fit.
     """
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_parts(batches, HELD_TEXTS):
             rows = []

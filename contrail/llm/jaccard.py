@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.sizes import sized
-from contrail.llm.words import batch_parts, mix, shingles, text_lists, word_hashes
+from contrail.llm.words import batch_parts, mix, returning_memory, shingles, text_lists, word_hashes
 from contrail.operators.components import connected_components
 from contrail.workspace import drop_stage, write_stage
 
@@ -72,6 +72,7 @@ def _repeated(values: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
 def _frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """The corpus's most frequent shingles, rarest first: a list of fixed length."""
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = np.concatenate([*_sets(batch.column("text")), np.empty(0, np.uint64)])
@@ -94,6 +95,7 @@ def _described(docs: DataFrame, key: str, text: str) -> DataFrame:
     by_hash = np.argsort(frequent)
     frequent = frequent[by_hash]
 
+    @returning_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_parts(batches, DESCRIBED_DOCUMENTS):
             rows = []
@@ -242,6 +244,7 @@ def _compare(docs: DataFrame, places: DataFrame, among_members: bool) -> DataFra
     links with a visitor count.
     """
 
+    @returning_memory
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_parts(batches, DESCRIBED_DOCUMENTS):
             packed = pa.array([s.astype("<u8").tobytes() for s in _sets(batch.column("text"))], pa.binary())

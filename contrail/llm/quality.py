@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.words import text_lists, windows, word_hashes
+from contrail.llm.words import returning_memory, text_lists, windows, word_hashes
 
 # Labelled texts of each class that the model is fitted on, and that texts are compared with.
 SAMPLE_PER_CLASS = 2000
@@ -143,6 +143,7 @@ def quality_score(model: QualityModel | float, text: Column) -> Column:
     if isinstance(model, float):
         return F.lit(model)
 
+    @returning_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in text_lists(batch, BLOCK):

@@ -24,6 +24,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.llm.words import returning_memory
+
 # One position in this many is a cut, on average.
 CHUNK_CHARS = 1024
 # Characters of encoded chunks that a task remembers before it starts anew.
@@ -110,6 +112,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     """
     definition = _definition(tokenizer_file)
 
+    @returning_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition)
         for batch in batches:
@@ -150,6 +153,7 @@ def encode_and_decode(text: Column, tokenizer_file: str) -> Column:
     """
     definition = _definition(tokenizer_file)
 
+    @returning_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, spelled = _encoder(definition), _spelled(definition)
         for batch in batches:
@@ -166,6 +170,7 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     """The text of token ids as `encode` keeps them, special tokens included."""
     definition = _definition(tokenizer_file)
 
+    @returning_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = _spelled(definition)
         for batch in batches:

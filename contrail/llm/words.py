@@ -7,7 +7,8 @@ by them without being held or moved.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def returning_memory(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The function over a task's batches, after which the memory it used goes back to the system.
+
+    Spark keeps Python workers for later tasks, and their allocators keep what
+    was freed: memory that the rest of the executor could use.
+    """
+
+    def task(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library has, and needs, this call.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return task
+
+
 def batch_parts(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """The rows of all batches in batches of at most `count`."""
     for batch in batches:
