@@ -14,7 +14,9 @@ from contrail.operators import (
     cleaning,
     contacts,
     cotravel,
+    flights,
     flyers,
+    forecast,
     graph,
     journeys,
     monthly,
@@ -269,6 +271,23 @@ def contact_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.trace_contacts(read_legs(spark, data_dir), "2")
 
 
+def route_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs of each route expected per month of 2025, with 2024 as a test."""
+    return forecast.forecast_route_demand(read_legs(spark, data_dir), 2025)
+
+
+def flight_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per flight, with the route and day most of its leg rows agree on."""
+    return flights.flight_table(read_legs(spark, data_dir))
+
+
+def report_batch_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four reports as several files at once and sum up what the files hold."""
+    root = fresh_folder(spark, "parallel-reports")
+    reports.run_reports(read_legs(spark, data_dir), read_passengers(spark, data_dir), root, single_file=False)
+    return reports.report_totals(spark, root)
+
+
 def passenger_list_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the passenger list up to date from the landed passenger files."""
     landed = landing.landed_passengers(read_landing_lines(spark, data_dir))
