@@ -96,3 +96,15 @@ def test_only_characters_up_to_a_space_count_as_padding(spark):
     found = rows.select("v", is_padded(F.col("v")).alias("padded"), strip_control(F.col("v")).alias("bare")).collect()
     assert {r["v"]: r["padded"] for r in found} == values
     assert all(r["bare"] == (r["v"].rstrip(" \n") if r["padded"] else r["v"]) for r in found)
+
+
+def test_steps_do_not_depend_on_the_stretches(spark, sf001, monkeypatch):
+    legs = spark.read.parquet(f"{sf001}/legs.parquet")
+
+    def found():
+        steps = [str(r) for r in prediction.observed_steps(legs).collect()]
+        return sorted(steps), sorted(str(r) for r in prediction.recent_stops(legs).collect())
+
+    whole = found()
+    monkeypatch.setattr(prediction, "SEQ_WINDOW", 3)
+    assert found() == whole
