@@ -1,119 +1,43 @@
 """Longest run of stops outside a country, kept current as legs arrive.
 
-Arrival order is the leg order. Each row's ``from`` and ``to`` are mapped to
-run summaries by the same Spark expressions as the batch job; the state per
-passenger is the summary of the stops so far plus the summary of the last
-non-NULL ``to``, and a batch folds its rows (in ``seq`` order) into it with
-the associative combine of :mod:`contrail.functions.runs`. Updated runs are
-logged per batch and the report keeps each passenger's latest value.
+Arrival order is the leg order. Each micro-batch's legs are folded, in ``seq``
+order, into one run summary per passenger by the same Spark expressions as the
+batch job. The summaries are each passenger's state: they are logged per batch,
+and the report joins those of consecutive batches, so no leg is read twice.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from contrail.functions.runs import stop_summary
-from contrail.streaming.io import create_log, latest_per_key, read_log, run, write_batch
+from contrail.operators import journeys
+from contrail.streaming.io import BATCH_COLUMN, read_log, run, write_batch
 
 RUNS = "runs"
-RUN_SCHEMA = "Passenger_ID string, Longest_Run int"
-PASSENGER_STATE_SCHEMA = (
-    "cut boolean, head int, best int, tail int, "
-    "has_to boolean, to_cut boolean, to_head int, to_best int, to_tail int"
-)
-EMPTY = (False, 0, 0, 0)
-
-# Ship this module's task-side functions by value, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def combine(a: tuple, b: tuple) -> tuple:
-    """Summary of stops a followed by stops b (same rule as the batch fold)."""
-    a_cut, a_head, a_best, a_tail = a
-    b_cut, b_head, b_best, b_tail = b
-    if a_cut and b_cut:
-        return True, a_head, max(a_best, b_best, a_tail + b_head), b_tail
-    if a_cut:
-        return True, a_head, a_best, a_tail + b_head
-    if b_cut:
-        return True, a_head + b_head, b_best, b_tail
-    return False, a_head + b_head, 0, 0
-
-
-def longest(s: tuple) -> int:
-    cut, head, best, tail = s
-    return max(head, best, tail) if cut else head
-
-
-def fold_passenger(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold a passenger's new legs (in seq order) into their running summary."""
-    if state.exists:
-        cut, head, best, tail, has_to, t_cut, t_head, t_best, t_tail = state.get
-        froms = (bool(cut), int(head), int(best), int(tail))
-        last_to = (bool(t_cut), int(t_head), int(t_best), int(t_tail)) if has_to else None
-    else:
-        froms, last_to = EMPTY, None
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    order = np.argsort(rows["seq"].to_numpy(), kind="stable")
-    has_from = rows["has_from"].to_numpy()[order]
-    f = [rows[c].to_numpy()[order] for c in ("f_cut", "f_head", "f_best", "f_tail")]
-    for i in np.flatnonzero(has_from):
-        froms = combine(froms, (bool(f[0][i]), int(f[1][i]), int(f[2][i]), int(f[3][i])))
-    has_to = np.flatnonzero(rows["has_to"].to_numpy()[order])
-    if len(has_to):
-        j = order[has_to[-1]]
-        last_to = (bool(rows["t_cut"].iat[j]), int(rows["t_head"].iat[j]),
-                   int(rows["t_best"].iat[j]), int(rows["t_tail"].iat[j]))
-    whole = combine(froms, last_to) if last_to is not None else froms
-    state.update((*froms, last_to is not None, *(last_to or EMPTY)))
-    yield pd.DataFrame({"Passenger_ID": [key[0]], "Longest_Run": [longest(whole)]})
+COUNTRY = "country"
 
 
 def start_longest_run(
     legs: DataFrame, work_dir: str, country: str = "uk", until_caught_up: bool = True
 ) -> StreamingQuery:
-    """Run the per-passenger longest-run state over a leg stream."""
+    """Keep the run summaries of a leg stream; progress and output under `work_dir`."""
     spark = legs.sparkSession
     table = f"{work_dir}/{RUNS}"
-    create_log(spark, table, RUN_SCHEMA)
-    f_sum = stop_summary(F.col("from"), country)
-    t_sum = stop_summary(F.col("to"), country)
-    rows = legs.select(
-        "passengerId", "seq",
-        F.col("from").isNotNull().alias("has_from"),
-        f_sum["cut"].alias("f_cut"), f_sum["head"].alias("f_head"),
-        f_sum["best"].alias("f_best"), f_sum["tail"].alias("f_tail"),
-        F.col("to").isNotNull().alias("has_to"),
-        t_sum["cut"].alias("t_cut"), t_sum["head"].alias("t_head"),
-        t_sum["best"].alias("t_best"), t_sum["tail"].alias("t_tail"),
-    )
-    runs = rows.groupBy("passengerId").applyInPandasWithState(
-        fold_passenger,
-        outputStructType=RUN_SCHEMA,
-        stateStructType=PASSENGER_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = runs.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, table, batch_id)
-    )
-    return run(writer, f"{work_dir}/checkpoint", until_caught_up)
+
+    def log_summaries(batch: DataFrame, batch_id: int) -> None:
+        summaries = journeys.run_summaries(batch, country, journeys.BY_SEQ)
+        write_batch(summaries.withColumn(COUNTRY, F.lit(country)), table, batch_id)
+
+    # An empty placeholder batch, so that the log can be read before data arrives.
+    log_summaries(spark.createDataFrame([], legs.schema), -1)
+    return run(legs.writeStream.foreachBatch(log_summaries), f"{work_dir}/checkpoint", until_caught_up)
 
 
 def longest_runs(spark: SparkSession, work_dir: str) -> DataFrame:
     """Current report: Passenger_ID string, Longest_Run int."""
     log = read_log(spark, f"{work_dir}/{RUNS}")
-    return latest_per_key(log, ["Passenger_ID"], ["Longest_Run"])
+    first = log.select(COUNTRY).first()
+    whole = journeys.join_run_summaries(log, BATCH_COLUMN)
+    return journeys.longest_of_summaries(whole, first[COUNTRY] if first else "uk")

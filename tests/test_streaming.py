@@ -88,6 +88,14 @@ def test_longest_run(spark, sf001, staged_legs):
     _same(s_runs.longest_runs(spark, job), journeys.longest_run(legs, "uk", order=journeys.BY_SEQ))
 
 
+def test_longest_run_folds_whole_batches(spark, staged_legs):
+    work = tempfile.mkdtemp(prefix="stream-")
+    _land(staged_legs[:1], f"{work}/landing")
+    query = s_runs.start_longest_run(leg_stream(spark, f"{work}/landing"), f"{work}/job")
+    # No passenger is taken up singly: each batch leaves one summary per passenger in the log.
+    assert not query.lastProgress["stateOperators"]
+
+
 def test_leg_ingest(spark, sf001):
     staged = _stage(f"{sf001}/landing_lines.parquet", "line_id", PARTS)
     job = _run_with_restart(spark, staged, ingest.start_leg_ingest, landing_line_stream)
