@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.words import batch_parts, find_words, mix, text_lists, text_slices, windows
-from contrail.workspace import write_stage
+from contrail.workspace import brief_shuffles, write_stage
 
 SUPPORT = 30
 LONGEST = 4
@@ -112,7 +112,8 @@ def _mark(candidates: np.ndarray, hashes: DataFrame) -> np.ndarray:
     """The map with the bits of more hashes, at most one row for each of its words."""
     word = F.pmod(F.shiftrightunsigned("hash", 6), F.lit(len(candidates)))
     bit = F.expr("shiftleft(1L, CAST(hash & 63 AS INT))")
-    marks = hashes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    with brief_shuffles(hashes.sparkSession):
+        marks = hashes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     marked = candidates.copy()
     marked[marks.column("word").to_numpy()] |= marks.column("bits").to_numpy().view(np.uint64)
     return marked
